@@ -8,7 +8,6 @@ UDFs see whole Arrow batches, so the per-row cost is the codec loop only.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,9 +15,6 @@ from pyspark.sql.functions import pandas_udf
 
 from tickerflow.functions import avro_codec
 
-# Ship the codec to Python workers by value, so workers need not have this
-# package installed.
-cloudpickle.register_pickle_by_value(avro_codec)
 
 DECODED = T.StructType(
     [T.StructField("reason", T.StringType(), True)]

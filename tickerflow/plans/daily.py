@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +19,6 @@ from tickerflow.sources.archive import daily_bars, snapshots
 from tickerflow.sources.tables import read_table
 from tickerflow.sources.topic import topic_minute_bars
 
-cloudpickle.register_pickle_by_value(indicators)
 
 BY_SYMBOL = Window.partitionBy("symbol").orderBy("bar_date")
 
