@@ -84,3 +84,26 @@ def rsi_frame(pdf: pd.DataFrame, period: int) -> pd.DataFrame:
         "avg_loss": pd.Series(rows_loss, dtype="float64"),
         "rsi": pd.Series(rows_rsi, dtype="float64"),
     })
+
+
+def atr_frame(pdf: pd.DataFrame, period: int) -> pd.DataFrame:
+    """Wilder smoothing of true ranges, seeded with their first ``period``-mean."""
+    pdf = pdf.sort_values("bar_date")
+    ranges = pdf["tr"].to_numpy(dtype="float64")
+    dates = pdf["bar_date"].to_numpy()
+    out_dates, out_tr, out_atr = [], [], []
+    if len(ranges) >= period:
+        atr = float(ranges[:period].mean())
+        for k in range(period - 1, len(ranges)):
+            if k >= period:
+                atr = ((period - 1) * atr + ranges[k]) / period
+            out_dates.append(dates[k])
+            out_tr.append(ranges[k])
+            out_atr.append(atr)
+    symbol = pdf["symbol"].iloc[0] if len(pdf) else None
+    return pd.DataFrame({
+        "symbol": [symbol] * len(out_dates),
+        "bar_date": out_dates,
+        "tr": pd.Series(out_tr, dtype="float64"),
+        "atr": pd.Series(out_atr, dtype="float64"),
+    })

@@ -20,7 +20,11 @@ from tickerflow.sources.tables import read_table
 from tickerflow.sources.topic import topic_minute_bars
 
 
-BY_SYMBOL = Window.partitionBy("symbol").orderBy("bar_date")
+
+
+def by_symbol() -> Window:
+    """Each symbol's bars in date order."""
+    return Window.partitionBy("symbol").orderBy("bar_date")
 
 # Sector names of the ticker reference data, and the column each one gets in
 # the sector performance report.
@@ -49,7 +53,7 @@ def _closes(spark: SparkSession, root: str) -> DataFrame:
 def with_returns(bars: DataFrame) -> DataFrame:
     """Add ``prev_close``, ``ret`` and ``log_ret`` (null unless both closes are
     positive; null prev_close on each symbol's first bar)."""
-    prev = F.lag("close").over(BY_SYMBOL)
+    prev = F.lag("close").over(by_symbol())
     ok = (prev > 0) & (F.col("close") > 0)
     return (
         bars.withColumn("prev_close", prev)
@@ -60,7 +64,7 @@ def with_returns(bars: DataFrame) -> DataFrame:
 
 def daily_returns(spark: SparkSession, root: str) -> DataFrame:
     """Close-to-close simple and log returns of each symbol's daily bars."""
-    rn = F.row_number().over(BY_SYMBOL)
+    rn = F.row_number().over(by_symbol())
     rows = with_returns(_closes(spark, root)).withColumn("_rn", rn)
     return rows.where(F.col("_rn") > 1).select("symbol", "bar_date", "close", "prev_close", "ret", "log_ret")
 
@@ -70,7 +74,7 @@ def moving_averages(spark: SparkSession, root: str) -> DataFrame:
     bars = _closes(spark, root)
 
     def sma(n: int):
-        frame = BY_SYMBOL.rowsBetween(-(n - 1), 0)
+        frame = by_symbol().rowsBetween(-(n - 1), 0)
         return F.when(F.count("close").over(frame) == n, F.avg("close").over(frame))
 
     return bars.select("symbol", "bar_date", "close", sma(20).alias("sma_20"), sma(50).alias("sma_50"))
@@ -78,7 +82,7 @@ def moving_averages(spark: SparkSession, root: str) -> DataFrame:
 
 def bollinger_bands(spark: SparkSession, root: str, n: int = 20, width: float = 2.0) -> DataFrame:
     """Bands ``width`` population standard deviations around the ``n``-bar mean."""
-    frame = BY_SYMBOL.rowsBetween(-(n - 1), 0)
+    frame = by_symbol().rowsBetween(-(n - 1), 0)
     rows = _closes(spark, root).select(
         "symbol", "bar_date", "close",
         F.count("close").over(frame).alias("_n"),
@@ -98,7 +102,7 @@ def bollinger_bands(spark: SparkSession, root: str, n: int = 20, width: float =
 def volume_spikes(spark: SparkSession, root: str, lookback: int = 20, threshold: float = 3.0) -> DataFrame:
     """Bars whose volume is ``threshold`` sample deviations above the previous
     ``lookback`` bars."""
-    frame = BY_SYMBOL.rowsBetween(-lookback, -1)
+    frame = by_symbol().rowsBetween(-lookback, -1)
     vol = F.col("volume").cast("double")
     rows = _closes(spark, root).select(
         "symbol", "bar_date", "volume",
@@ -114,7 +118,7 @@ def volume_spikes(spark: SparkSession, root: str, lookback: int = 20, threshold:
 def rolling_volatility(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """Sample deviation of the last ``n`` returns, raw and annualised."""
     rets = daily_returns(spark, root).select("symbol", "bar_date", "ret")
-    frame = BY_SYMBOL.rowsBetween(-(n - 1), 0)
+    frame = by_symbol().rowsBetween(-(n - 1), 0)
     rows = rets.select(
         "symbol", "bar_date",
         F.count("ret").over(frame).alias("_n"),
@@ -135,7 +139,7 @@ def top_movers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 def max_drawdown(spark: SparkSession, root: str) -> DataFrame:
     """Deepest fall of each symbol's close from its running peak."""
     bars = _closes(spark, root)
-    running = BY_SYMBOL.rowsBetween(Window.unboundedPreceding, 0)
+    running = by_symbol().rowsBetween(Window.unboundedPreceding, 0)
     dd = bars.withColumn("_peak", F.max("close").over(running)).where(F.col("_peak") > 0).withColumn(
         "_dd", safe_ratio(F.col("close"), F.col("_peak")) - 1
     )
@@ -377,3 +381,40 @@ def prices_in_currency(spark: SparkSession, root: str, target: str = "EUR") -> D
         safe_ratio(F.col("close"), F.col("rate")).alias("close_target"),
     )
 
+
+
+def weekly_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly OHLCV of every symbol from its daily bars, weeks starting on
+    Monday: open of the first day, close of the last, extremes and summed
+    volume."""
+    from tickerflow.plans.fx import week_start
+
+    bars = daily_bars(spark, root).withColumn("week_start", week_start(F.col("bar_date")))
+    return bars.groupBy("symbol", "week_start").agg(
+        F.min(F.struct("bar_date", "open")).open.alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max(F.struct("bar_date", "close")).close.alias("close"),
+        F.sum("volume").alias("volume"),
+        F.count("*").alias("n_days"),
+    )
+
+
+def average_true_range(spark: SparkSession, root: str, period: int = 14) -> DataFrame:
+    """Wilder's average true range of daily bars.
+
+    True range (from each symbol's second bar on) is the largest of
+    high - low, |high - previous close| and |low - previous close|.  The first
+    ATR is the mean of the first ``period`` true ranges; afterwards
+    atr_k = ((period - 1) * atr_{k-1} + tr_k) / period.  One row per bar from
+    the ``period``-th true range on.
+    """
+    bars = daily_bars(spark, root).select("symbol", "bar_date", "high", "low", "close")
+    prev = F.lag("close").over(by_symbol())
+    tr = F.greatest(F.col("high") - F.col("low"), F.abs(F.col("high") - prev), F.abs(F.col("low") - prev))
+    ranges = bars.select("symbol", "bar_date", tr.alias("tr")).where(F.col("tr").isNotNull())
+
+    def fn(pdf):
+        return indicators.atr_frame(pdf, period)
+
+    return ranges.groupBy("symbol").applyInPandas(fn, "symbol string, bar_date date, tr double, atr double")

@@ -27,7 +27,11 @@ from tickerflow.sources.tables import read_table
 from tickerflow.sources.topic import topic_minute_bars, topic_records, valid_records
 
 SESSION_MINUTES = 390
-BY_SESSION = Window.partitionBy("symbol", "day").orderBy("t")
+
+
+def by_session() -> Window:
+    """Each session's bars in time order."""
+    return Window.partitionBy("symbol", "day").orderBy("t")
 
 BAR_COLUMNS = ("open", "high", "low", "close", "volume")
 
@@ -115,7 +119,7 @@ def latest_bars(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
 
 def realized_volatility(spark: SparkSession, root: str) -> DataFrame:
     """sqrt of the summed squared log returns of consecutive minute closes."""
-    prev = F.lag("close").over(BY_SESSION)
+    prev = F.lag("close").over(by_session())
     r = F.when((prev > 0) & (F.col("close") > 0), F.log(F.col("close") / prev))
     rets = _minutes(spark, root).select("symbol", "day", r.alias("r"))
     out = rets.groupBy("symbol", "day").agg(
@@ -154,8 +158,8 @@ def minute_gaps(spark: SparkSession, root: str, open_label: str = "09:31", close
     last = F.to_timestamp_ntz(F.concat(F.col("day").cast("string"), F.lit(f" {close_label}:00")))
     in_session = bars.where((F.col("t") >= first) & (F.col("t") <= last)).select("symbol", "day", "t")
     minute = F.expr("INTERVAL 1 MINUTE")
-    prev = F.coalesce(F.lag("t").over(BY_SESSION), first - minute)
-    nxt = F.lead("t").over(BY_SESSION)
+    prev = F.coalesce(F.lag("t").over(by_session()), first - minute)
+    nxt = F.lead("t").over(by_session())
     marked = in_session.select("symbol", "day", "t", prev.alias("_prev"), nxt.alias("_next"), last.alias("_last"))
     before = F.when(
         F.col("t") > F.col("_prev") + minute,
