@@ -1,16 +1,17 @@
 """Streaming five-minute bars and latest quotes from the message topic.
 
-State is kept per (symbol, five-minute bucket), both taken from the message
-id, with ``applyInPandasWithState``.  A bucket's state holds the earliest
-copy of each of its ids (at most five minutes of ids plus their
-candidates), so state per group stays small and a hot symbol spreads over
-its buckets.  Whenever a bucket sees messages, it re-derives its bar from
-its surviving copies and emits it; late copies therefore update their bucket
-and an earlier-published copy replaces a survivor, exactly as in batch.
-
-Emitted rows are appended, keyed by ``batch_id``, to a rollup log; the
-current bar of a bucket is its row from the latest batch.  The newest bar of
-each symbol is carried on every bucket row, so the latest quote is a
+State is kept per (symbol, five-minute bucket) of the message id, with
+``applyInPandasWithState``.  A group's state holds the earliest copy of each
+of its ids (five minutes of ids), so state per group stays small and a hot
+symbol spreads over its buckets.  Whenever a group sees messages it
+re-derives its bars from its surviving copies and emits them; late copies
+therefore update their bucket and an earlier-published copy replaces a
+survivor, exactly as in batch.
+
+Emitted rows are partial bars, appended with their ``batch_id`` to a rollup
+log.  A bucket's current bar merges the latest partial of every group that
+feeds it (open of the earliest bar, close of the latest, extremes and sums).
+The newest bar of each bucket is carried along, so the latest quote is a
 per-symbol maximum over current buckets.
 """
 
@@ -30,34 +31,46 @@ from tickerflow.sources.tables import read_table_stream
 
 BUCKET_MINUTES = 5
 
-STATE_SCHEMA = "keys array<string>, publish_times array<timestamp>, payloads array<binary>"
-ROLLUP_SCHEMA = (
-    "symbol string, bar_end timestamp_ntz, open double, high double, low double, close double, "
-    "volume bigint, n_bars bigint, last_t timestamp_ntz, last_open double, last_high double, "
-    "last_low double, last_close double, last_volume bigint, last_publish_time timestamp"
+STATE_SCHEMA = (
+    "keys array<string>, publish_times array<timestamp>, payloads array<binary>, "
+    "emitted array<struct<symbol: string, bar_end: timestamp_ntz>>"
 )
+PARTIAL_SCHEMA = (
+    "group_symbol string, group_end timestamp_ntz, symbol string, bar_end timestamp_ntz, "
+    "first_t timestamp_ntz, open double, high double, low double, last_t timestamp_ntz, close double, "
+    "volume bigint, n_bars bigint, last_open double, last_high double, last_low double, "
+    "last_volume bigint, last_publish_time timestamp"
+)
+_COLUMNS = [c.split()[0] for c in PARTIAL_SCHEMA.split(", ")]
 _INDEX = {name: i for i, name in enumerate(avro_codec.RECORD_FIELDS)}
 
 
 def _bucket_state(group_key, frames, state):
-    """Merge new copies into the bucket's earliest-copy state and emit the
-    bucket's current bar (n_bars = 0 when no copy is a valid minute bar)."""
-    symbol_text, bar_end = group_key
+    """Merge new copies into the group's earliest-copy state and emit the
+    group's current contribution to every record bucket it feeds.
+
+    Groups follow the message id; bars follow the decoded record, whose
+    symbol and time may differ from the id.  A group therefore emits one
+    partial bar per (record symbol, record bucket), and a zero-bar row for a
+    bucket it fed before but feeds no longer.
+    """
+    group_symbol, group_end = group_key
     best: dict[str, tuple] = {}
+    emitted: set[tuple] = set()
     if state.exists:
-        keys, times, payloads = state.get
+        keys, times, payloads, previous = state.get
         for k, t, p in zip(keys, times, payloads):
             best[k] = (pd.Timestamp(t), bytes(p))
+        emitted = {(e["symbol"], pd.Timestamp(e["bar_end"])) for e in previous}
     for frame in frames:
         for k, t, p in zip(frame["key"], frame["publish_time"], frame["value"]):
             cand = (pd.Timestamp(t), bytes(p))
             if k not in best or cand < best[k]:
                 best[k] = cand
-    keys = sorted(best)
-    state.update((keys, [best[k][0].to_pydatetime() for k in keys], [best[k][1] for k in keys]))
 
-    bars = []
-    for k in keys:
+    step = pd.Timedelta(minutes=BUCKET_MINUTES)
+    buckets: dict[tuple, list] = {}
+    for k in sorted(best):
         published, payload = best[k]
         try:
             rec = avro_codec.decode_record(payload)
@@ -65,30 +78,45 @@ def _bucket_state(group_key, frames, state):
             continue
         if rec[_INDEX["interval"]] != "1min":
             continue
-        t = pd.to_datetime(rec[_INDEX["timestamp"]], format="ISO8601", errors="coerce")
+        text = rec[_INDEX["timestamp"]]
+        t = pd.to_datetime(text, format="ISO8601", errors="coerce") if _is_bar_time(text) else pd.NaT
         if pd.isna(t):
             continue
-        bars.append((t, rec, published))
-    row = {"symbol": symbol_text, "bar_end": bar_end, "n_bars": len(bars)}
-    if bars:
+        buckets.setdefault((rec[_INDEX["symbol"]], t.ceil(step)), []).append((t, rec, published))
+
+    rows = []
+    for (symbol, bar_end), bars in buckets.items():
         bars.sort(key=lambda b: b[0])
         first, last = bars[0], bars[-1]
-        row.update(
-            symbol=last[1][_INDEX["symbol"]],
-            open=first[1][_INDEX["open"]],
-            high=max(b[1][_INDEX["high"]] for b in bars),
-            low=min(b[1][_INDEX["low"]] for b in bars),
-            close=last[1][_INDEX["close"]],
-            volume=sum(b[1][_INDEX["volume"]] for b in bars),
-            last_t=last[0],
-            last_open=last[1][_INDEX["open"]],
-            last_high=last[1][_INDEX["high"]],
-            last_low=last[1][_INDEX["low"]],
-            last_close=last[1][_INDEX["close"]],
-            last_volume=last[1][_INDEX["volume"]],
-            last_publish_time=last[2],
-        )
-    yield pd.DataFrame([row], columns=[c.split()[0] for c in ROLLUP_SCHEMA.split(", ")])
+        rows.append({
+            "group_symbol": group_symbol, "group_end": group_end, "symbol": symbol, "bar_end": bar_end,
+            "first_t": first[0], "open": first[1][_INDEX["open"]],
+            "high": max(b[1][_INDEX["high"]] for b in bars), "low": min(b[1][_INDEX["low"]] for b in bars),
+            "last_t": last[0], "close": last[1][_INDEX["close"]],
+            "volume": sum(b[1][_INDEX["volume"]] for b in bars), "n_bars": len(bars),
+            "last_open": last[1][_INDEX["open"]], "last_high": last[1][_INDEX["high"]],
+            "last_low": last[1][_INDEX["low"]], "last_volume": last[1][_INDEX["volume"]],
+            "last_publish_time": last[2],
+        })
+    for symbol, bar_end in emitted - set(buckets):
+        rows.append({"group_symbol": group_symbol, "group_end": group_end, "symbol": symbol,
+                     "bar_end": bar_end, "n_bars": 0})
+    keys = sorted(best)
+    state.update((
+        keys, [best[k][0].to_pydatetime() for k in keys], [best[k][1] for k in keys],
+        [(s, e.to_pydatetime()) for s, e in buckets],
+    ))
+    if rows:
+        yield pd.DataFrame(rows, columns=_COLUMNS)
+
+
+def _is_bar_time(text: str) -> bool:
+    """``yyyy-MM-ddTHH:mm`` with optional ``:ss``, as record times are written."""
+    if len(text) not in (16, 19) or text[10] != "T":
+        return False
+    digits = text[:4] + text[5:7] + text[8:10] + text[11:13] + text[14:16] + text[17:19]
+    return digits.isdigit() and text[4] == "-" and text[7] == "-" and text[13] == ":" and (
+        len(text) == 16 or text[16] == ":")
 
 
 def bucket_of(time_text: F.Column, minutes: int = BUCKET_MINUTES) -> F.Column:
@@ -107,11 +135,12 @@ def start_rollup(spark: SparkSession, topic_path: str, out: str, available_now:
                  max_files_per_trigger: int | None = None):
     messages = read_table_stream(spark, topic_path, "topic_messages", max_files_per_trigger)
     keyed = messages.select(
-        key_symbol("key").alias("_symbol"), bucket_of(key_time_text("key")).alias("_bar_end"),
+        F.coalesce(key_symbol("key"), F.col("key")).alias("_symbol"),
+        bucket_of(key_time_text("key")).alias("_bar_end"),
         "key", "publish_time", "value",
-    ).where(F.col("_symbol").isNotNull() & F.col("_bar_end").isNotNull())
+    )
     rolled = keyed.groupBy("_symbol", "_bar_end").applyInPandasWithState(
-        _bucket_state, ROLLUP_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+        _bucket_state, PARTIAL_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
     paths = _paths(out)
 
@@ -134,12 +163,27 @@ def run_rollup(spark: SparkSession, topic_path: str, out: str, max_files_per_tri
 
 
 def current_buckets(spark: SparkSession, out: str) -> DataFrame:
-    """The latest emitted row of every bucket that holds at least one bar."""
+    """Current bar of every record bucket: each group's latest contribution,
+    merged across the groups that feed the bucket."""
     log = spark.read.parquet(_paths(out)["rollup"])
-    latest = log.groupBy("symbol", "bar_end").agg(F.max(F.struct("batch_id", *[
-        c for c in log.columns if c not in ("symbol", "bar_end", "batch_id")
-    ])).alias("_r"))
-    return latest.select("symbol", "bar_end", "_r.*").where(F.col("n_bars") > 0).drop("batch_id")
+    values = [c for c in log.columns if c not in ("group_symbol", "group_end", "symbol", "bar_end", "batch_id")]
+    latest = log.groupBy("group_symbol", "group_end", "symbol", "bar_end").agg(
+        F.max(F.struct("batch_id", *values)).alias("_r")
+    ).select("symbol", "bar_end", "_r.*").where(F.col("n_bars") > 0)
+    return latest.groupBy("symbol", "bar_end").agg(
+        F.min(F.struct("first_t", "open")).open.alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max(F.struct("last_t", "close")).close.alias("close"),
+        F.sum("volume").alias("volume"),
+        F.sum("n_bars").alias("n_bars"),
+        F.max(F.struct("last_t", "last_open", "last_high", "last_low", "close", "last_volume",
+                       "last_publish_time")).alias("_last"),
+    ).select("symbol", "bar_end", "open", "high", "low", "close", "volume", "n_bars",
+             F.col("_last.last_t").alias("last_t"), F.col("_last.last_open").alias("last_open"),
+             F.col("_last.last_high").alias("last_high"), F.col("_last.last_low").alias("last_low"),
+             F.col("_last.close").alias("last_close"), F.col("_last.last_volume").alias("last_volume"),
+             F.col("_last.last_publish_time").alias("last_publish_time"))
 
 
 def rollup_view(spark: SparkSession, out: str) -> DataFrame:
