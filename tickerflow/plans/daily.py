@@ -411,7 +411,8 @@ def average_true_range(spark: SparkSession, root: str, period: int = 14) -> Data
     """
     bars = daily_bars(spark, root).select("symbol", "bar_date", "high", "low", "close")
     prev = F.lag("close").over(by_symbol())
-    tr = F.greatest(F.col("high") - F.col("low"), F.abs(F.col("high") - prev), F.abs(F.col("low") - prev))
+    tr = F.when(prev.isNotNull(), F.greatest(
+        F.col("high") - F.col("low"), F.abs(F.col("high") - prev), F.abs(F.col("low") - prev)))
     ranges = bars.select("symbol", "bar_date", tr.alias("tr")).where(F.col("tr").isNotNull())
 
     def fn(pdf):
