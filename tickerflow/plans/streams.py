@@ -24,7 +24,8 @@ DEFAULT_SPEC = "stock"
 
 def _loaded(spark: SparkSession, root: str, spec: str, stocks) -> str:
     out = new_run_dir(spark, "stream_load")
-    load.run_stream_load(spark, table_path(root, "topic_messages"), out, spec, stocks)
+    tickers = read_table(spark, root, "tickers").select("symbol") if stocks is None else None
+    load.run_stream_load(spark, table_path(root, "topic_messages"), out, spec, stocks, tickers=tickers)
     return out
 
 
@@ -32,7 +33,8 @@ def intraday_stream_load_job(spark: SparkSession, root: str, stocks: str | None
                              spec: str = DEFAULT_SPEC) -> DataFrame:
     """Rows appended to the per-symbol tables by the topic load.
 
-    With no ``stocks`` list every symbol on the topic is routed."""
+    With no ``stocks`` list every symbol listed in the ticker table is
+    routed."""
     out = _loaded(spark, root, spec, stocks)
     return load.routed_view(spark, out)
 

@@ -7,7 +7,7 @@ Plan of one streaming query:
              decode once (persisted), then write
                survivors/  every survivor update, with decode outcome
                cells/      cell log of decoded updates (append-only)
-               routed/     rows of listed symbols, partitioned by route
+               routed/     rows of listed symbols, clustered by route
                rejects/    undecodable survivors with the payload
 
 Dedup is Spark's own stateful aggregation: the earliest copy of each id
@@ -51,7 +51,8 @@ def _write_batch(frame: DataFrame, path: str, batch_id: int, partition_by: tuple
     )
 
 
-def make_batch_writer(out: str, spec: str, symbols: list[str] | None, window: str = WINDOW):
+def make_batch_writer(out: str, spec: str, symbols: list[str] | None, window: str = WINDOW,
+                      tickers: DataFrame | None = None):
     paths = _paths(out)
 
     def write(updates: DataFrame, batch_id: int) -> None:
@@ -60,11 +61,13 @@ def make_batch_writer(out: str, spec: str, symbols: list[str] | None, window: st
             _write_batch(decoded, paths["survivors"], batch_id)
             valid = decoded.where(F.col("reason").isNull())
             _write_batch(records_to_cells(valid, "key", "payload_hash", "publish_time"), paths["cells"], batch_id)
-            routed = route(valid, spec, symbols).withColumn("_w", F.window("publish_time", window))
+            routed = route(valid, spec, symbols, tickers).withColumn("_w", F.window("publish_time", window))
             routed = routed.select("route", "key", "payload_hash", "publish_time",
                                    F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
                                    *RECORD_COLUMNS)
-            _write_batch(routed, paths["routed"], batch_id, ("route",))
+            # One table clustered by route: a symbol's table is a filter that
+            # Parquet statistics prune, without a folder per symbol and batch.
+            _write_batch(routed.repartition("route").sortWithinPartitions("route"), paths["routed"], batch_id)
             rejects = decoded.where(F.col("reason").isNotNull()).select(
                 "key", "payload_hash", "publish_time", "value", "reason"
             )
@@ -77,25 +80,29 @@ def make_batch_writer(out: str, spec: str, symbols: list[str] | None, window: st
 
 def start_stream_load(spark: SparkSession, topic_path: str, out: str, spec: str = "stock",
                       symbols: str | list[str] | None = None, available_now: bool = True,
-                      max_files_per_trigger: int | None = None):
+                      max_files_per_trigger: int | None = None, tickers: DataFrame | None = None):
     """Start the topic load; returns the StreamingQuery.  ``out`` holds the
-    checkpoint and every sink; rerunning with the same ``out`` resumes."""
+    checkpoint and every sink; rerunning with the same ``out`` resumes.
+
+    Records route to ``symbols`` when given, else to every symbol of
+    ``tickers`` (else to every symbol)."""
     listed = parse_symbols(symbols)
     messages = read_table_stream(spark, topic_path, "topic_messages", max_files_per_trigger)
     updates = earliest_per_key(messages.select("key", "publish_time", "value"))
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", _paths(out)["checkpoint"])
-        .foreachBatch(make_batch_writer(out, spec, listed))
+        .foreachBatch(make_batch_writer(out, spec, listed, tickers=tickers))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def run_stream_load(spark: SparkSession, topic_path: str, out: str, spec: str = "stock",
-                    symbols: str | list[str] | None = None, max_files_per_trigger: int | None = None) -> None:
+                    symbols: str | list[str] | None = None, max_files_per_trigger: int | None = None,
+                    tickers: DataFrame | None = None) -> None:
     """Process everything on the topic now and stop."""
-    query = start_stream_load(spark, topic_path, out, spec, symbols, True, max_files_per_trigger)
+    query = start_stream_load(spark, topic_path, out, spec, symbols, True, max_files_per_trigger, tickers)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -125,7 +132,7 @@ def routed_view(spark: SparkSession, out: str) -> DataFrame:
 
 
 def symbol_table(spark: SparkSession, out: str, spec: str, symbol: str) -> DataFrame:
-    """The table ``<spec>_<symbol>`` (one partition of the routed sink)."""
+    """The table ``<spec>_<symbol>``: the routed rows of that route."""
     return routed_view(spark, out).where(F.col("route") == f"{spec}_{symbol}")
 
 
