@@ -352,9 +352,23 @@ def intraday_daily_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def prices_in_currency(spark: SparkSession, root: str, target: str = "EUR") -> DataFrame:
+def default_target_currency(spark: SparkSession, root: str) -> str | None:
+    """The physical currency with the most daily dollar rates (ties to the
+    smallest code): the conversion target when none is named."""
+    from tickerflow.sources.fx import fx_daily_rates
+
+    physical = read_table(spark, root, "currencies").where(F.col("kind") == "physical").select(
+        F.col("code").alias("from_code"))
+    rates = fx_daily_rates(spark, root).where((F.col("to_code") == "USD") & (F.col("from_code") != "USD"))
+    ranked = rates.join(physical, "from_code").groupBy("from_code").count()
+    best = ranked.orderBy(F.col("count").desc(), F.col("from_code")).select("from_code").first()
+    return None if best is None else best[0]
+
+
+def prices_in_currency(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Daily closes converted at the target currency's latest dollar rate on
-    or before the bar date.
+    or before the bar date.  Without a target, the most quoted physical
+    currency is used.
 
     The as-of lookup runs on dates only: the bar dates and rate dates form a
     calendar-sized timeline, a forward fill over it maps every bar date to
@@ -362,6 +376,8 @@ def prices_in_currency(spark: SparkSession, root: str, target: str = "EUR") -> D
     """
     from tickerflow.sources.fx import fx_daily_rates
 
+    if target is None:
+        target = default_target_currency(spark, root)
     bars = _closes(spark, root).select("symbol", "bar_date", "close")
     rates = fx_daily_rates(spark, root).where(
         (F.col("from_code") == target) & (F.col("to_code") == "USD")

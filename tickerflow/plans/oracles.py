@@ -287,12 +287,20 @@ FROM weekly GROUP BY from_code, to_code, week_start
 """
 
 PRICES_IN_CURRENCY_SQL = DAILY_BARS + """
-, fx AS (
+, dollar_days AS (
+  SELECT metadata.fromSymbol AS code, count(DISTINCT try_cast(substr("timestamp", 1, 10) AS DATE)) AS n
+  FROM fx_quotes JOIN currencies c ON c.code = metadata.fromSymbol AND c.kind = 'physical'
+  WHERE metadata.toSymbol = 'USD' AND metadata.fromSymbol <> 'USD'
+    AND try_cast(substr("timestamp", 1, 10) AS DATE) IS NOT NULL
+  GROUP BY 1
+),
+target AS (SELECT code FROM dollar_days ORDER BY n DESC, code LIMIT 1),
+fx AS (
   SELECT try_cast(substr("timestamp", 1, 10) AS DATE) AS day, close,
          row_number() OVER (PARTITION BY try_cast(substr("timestamp", 1, 10) AS DATE)
                             ORDER BY metadata.lastRefreshed DESC NULLS LAST, close DESC, open DESC, high DESC,
                                      low DESC) AS rn
-  FROM fx_quotes WHERE metadata.fromSymbol = 'EUR' AND metadata.toSymbol = 'USD'
+  FROM fx_quotes WHERE metadata.fromSymbol = (SELECT code FROM target) AND metadata.toSymbol = 'USD'
 ),
 rates AS (SELECT day AS rate_date, close AS rate FROM fx WHERE rn = 1 AND day IS NOT NULL)
 SELECT b.symbol, b.bar_date, b.close, r.rate_date, r.rate,
