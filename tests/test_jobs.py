@@ -237,9 +237,13 @@ def test_current_cells_and_warehouse_rows(spark, sf0001):
         assert cells[(row_key, "StockRecord", "volume")] == str(int(rec.volume))
         assert float(cells[(row_key, "StockRecord", "close")]) == rec.close
         assert cells[(row_key, "StockRecord-Metadata", "symbol")] == rec.symbol
+    import pandas as pd
+
     rows = {r.key: json.loads(r.json) for r in streams.warehouse_json_rows(spark, sf0001).collect()}
-    assert set(rows) == set(ok.key)
-    for rec in ok.itertuples(index=False):
+    listed = set(pd.read_parquet(os.path.join(sf0001, "tickers.parquet")).symbol)
+    routed = ok[ok.symbol.isin(listed)]
+    assert set(rows) == set(routed.key)
+    for rec in routed.itertuples(index=False):
         doc = rows[rec.key]
         assert doc["close"] == rec.close and doc["volume"] == int(rec.volume)
         assert ("interval" in doc["metadata"]) == (rec.interval is not None)

@@ -74,6 +74,45 @@ def encode_record(values) -> bytes:
     return bytes(out)
 
 
+def _read_long(buf, pos: int, size: int) -> tuple[int, int]:
+    """Zig-zag varint at ``pos``: (value, next position)."""
+    shift = 0
+    acc = 0
+    while True:
+        if pos >= size:
+            raise DecodeError("truncated varint")
+        byte = buf[pos]
+        pos += 1
+        acc |= (byte & 0x7F) << shift
+        if not byte & 0x80:
+            break
+        shift += 7
+        if shift > 63:
+            raise DecodeError("invalid varint")
+    if acc >> 64:
+        raise DecodeError("invalid varint")
+    return (acc >> 1) ^ -(acc & 1), pos
+
+
+def _read_string(buf, pos: int, size: int, name: str) -> tuple[str, int]:
+    byte = buf[pos] if pos < size else 0x80
+    if byte < 0x80:
+        # One-byte length, the common case: zig-zag of a length below 64.
+        length = (byte >> 1) ^ -(byte & 1)
+        pos += 1
+    else:
+        length, pos = _read_long(buf, pos, size)
+    if length < 0:
+        raise DecodeError(f"negative length for {name}")
+    end = pos + length
+    if end > size:
+        raise DecodeError(f"truncated {name}")
+    try:
+        return bytes(buf[pos:end]).decode("utf-8"), end
+    except UnicodeDecodeError as exc:
+        raise DecodeError(f"invalid utf-8 in {name}") from exc
+
+
 def decode_record(buf: bytes) -> tuple:
     """Decode a payload into a tuple in ``RECORD_FIELDS`` order.
 
@@ -83,64 +122,27 @@ def decode_record(buf: bytes) -> tuple:
     if buf is None or len(buf) == 0:
         raise DecodeError("empty payload")
     size = len(buf)
-    pos = 0
-
-    def read_long() -> int:
-        nonlocal pos
-        shift = 0
-        acc = 0
-        while True:
-            if pos >= size:
-                raise DecodeError("truncated varint")
-            byte = buf[pos]
-            pos += 1
-            acc |= (byte & 0x7F) << shift
-            if not byte & 0x80:
-                break
-            shift += 7
-            if shift > 63:
-                raise DecodeError("invalid varint")
-        if acc >> 64:
-            raise DecodeError("invalid varint")
-        return (acc >> 1) ^ -(acc & 1)
-
-    def read_string(name: str) -> str:
-        nonlocal pos
-        length = read_long()
-        if length < 0:
-            raise DecodeError(f"negative length for {name}")
-        end = pos + length
-        if end > size:
-            raise DecodeError(f"truncated {name}")
-        try:
-            text = bytes(buf[pos:end]).decode("utf-8")
-        except UnicodeDecodeError as exc:
-            raise DecodeError(f"invalid utf-8 in {name}") from exc
-        pos = end
-        return text
-
-    values = []
-    for name in RECORD_FIELDS:
-        if name == "interval":
-            branch = read_long()
-            if branch == 0:
-                values.append(None)
-            elif branch == 1:
-                values.append(read_string(name))
-            else:
-                raise DecodeError(f"invalid union index {branch} for interval")
-        elif name in PRICE_FIELDS:
-            if pos + 8 > size:
-                raise DecodeError(f"truncated {name}")
-            values.append(struct.unpack_from("<d", buf, pos)[0])
-            pos += 8
-        elif name == "volume":
-            values.append(read_long())
-        else:
-            values.append(read_string(name))
+    information, pos = _read_string(buf, 0, size, "information")
+    symbol, pos = _read_string(buf, pos, size, "symbol")
+    refreshed, pos = _read_string(buf, pos, size, "lastRefreshed")
+    branch, pos = _read_long(buf, pos, size)
+    if branch == 0:
+        interval = None
+    elif branch == 1:
+        interval, pos = _read_string(buf, pos, size, "interval")
+    else:
+        raise DecodeError(f"invalid union index {branch} for interval")
+    output_size, pos = _read_string(buf, pos, size, "outputSize")
+    zone, pos = _read_string(buf, pos, size, "timeZone")
+    timestamp, pos = _read_string(buf, pos, size, "timestamp")
+    if pos + 32 > size:
+        name = PRICE_FIELDS[max(0, (size - pos)) // 8]
+        raise DecodeError(f"truncated {name}")
+    prices = struct.unpack_from("<4d", buf, pos)
+    volume, pos = _read_long(buf, pos + 32, size)
     if pos != size:
         raise DecodeError(f"{size - pos} bytes left over")
-    return tuple(values)
+    return (information, symbol, refreshed, interval, output_size, zone, timestamp) + prices + (volume,)
 
 
 def decode_batch(payloads) -> tuple[list, list]:

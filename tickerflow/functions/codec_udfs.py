@@ -44,10 +44,16 @@ def _encode_records(frame: pd.DataFrame) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
+# Declared non-deterministic only so that the optimizer evaluates it once: a
+# filter on its result would otherwise be pushed below the projection and the
+# payload decoded twice.
+_decode_once = _decode_payloads.asNondeterministic()
+
+
 def decode_payload(value: Column) -> Column:
     """Struct of ``reason`` (null when the payload is one valid record) and the
     record's flat fields."""
-    return _decode_payloads(value)
+    return _decode_once(value)
 
 
 def encode_record_columns(*columns: Column) -> Column:

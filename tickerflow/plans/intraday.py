@@ -178,20 +178,28 @@ def _all_messages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "topic_messages")
 
 
+def _distinct_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Copies per (key, payload) with the payload decoded once.
+
+    Exact redeliveries collapse in a partially aggregated count before the
+    shuffle, and the shuffle spreads the decoding over all tasks."""
+    msgs = _all_messages(spark, root).select("key", "value")
+    pairs = msgs.groupBy("key", "value").agg(F.count("*").alias("_copies"))
+    return pairs.withColumn("_rec", decode_payload(F.col("value")))
+
+
 def duplicate_publication_stats(spark: SparkSession, root: str) -> DataFrame:
     """Repeated publication and revised bars per symbol and day.
 
-    Two-level aggregation: per key first (copies, distinct decoded tuples),
-    then per (symbol, day); a hot key is pre-aggregated before any shuffle.
-    """
-    msgs = _all_messages(spark, root).select("key", "value")
-    decoded = msgs.withColumn("_rec", decode_payload(F.col("value")))
+    Aggregated per key first (copies, distinct decoded tuples), then per
+    (symbol, day), so a hot key is pre-aggregated before any shuffle."""
+    decoded = _distinct_payloads(spark, root)
     tuple_ = F.when(
         F.col("_rec.reason").isNull(),
         F.struct(*[F.col(f"_rec.{c}").alias(c) for c in BAR_COLUMNS]),
     )
     per_key = decoded.groupBy("key").agg(
-        F.count("*").alias("_n"), F.count_distinct(tuple_).alias("_versions")
+        F.sum("_copies").alias("_n"), F.count_distinct(tuple_).alias("_versions")
     )
     after = key_time_text("key")
     out = per_key.groupBy(
@@ -270,11 +278,10 @@ def publisher_activity(spark: SparkSession, root: str) -> DataFrame:
 def interval_collisions(spark: SparkSession, root: str) -> DataFrame:
     """Message ids carried by records of more than one bar interval.
 
-    Pre-aggregated per (key, interval) first, so the per-key list holds at
-    most one entry per distinct interval."""
-    msgs = _all_messages(spark, root).select("key", "value")
-    decoded = msgs.withColumn("_rec", decode_payload(F.col("value"))).where(F.col("_rec.reason").isNull())
-    per_pair = decoded.groupBy("key", F.col("_rec.interval").alias("interval")).agg(F.count("*").alias("_n"))
+    Pre-aggregated per (key, payload) and per (key, interval), so the per-key
+    list holds at most one entry per distinct interval."""
+    decoded = _distinct_payloads(spark, root).where(F.col("_rec.reason").isNull())
+    per_pair = decoded.groupBy("key", F.col("_rec.interval").alias("interval")).agg(F.sum("_copies").alias("_n"))
     per_key = per_pair.groupBy("key").agg(
         F.collect_list(F.struct(F.col("interval").isNull().alias("_null"), "interval")).alias("_iv"),
         F.sum("_n").alias("n_messages"),

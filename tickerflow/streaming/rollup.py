@@ -1,9 +1,9 @@
 """Streaming five-minute bars and latest quotes from the message topic.
 
-State is kept per (symbol, five-minute bucket) of the message id, with
+State is kept per (symbol, day) of the message id, with
 ``applyInPandasWithState``.  A group's state holds the earliest copy of each
-of its ids (five minutes of ids), so state per group stays small and a hot
-symbol spreads over its buckets.  Whenever a group sees messages it
+of its ids (one session: at most one id per minute), so state per group is
+bounded by the calendar and a hot symbol spreads over its days.  Whenever a group sees messages it
 re-derives its bars from its surviving copies and emits them; late copies
 therefore update their bucket and an earlier-published copy replaces a
 survivor, exactly as in batch.
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tickerflow.functions import avro_codec
-from tickerflow.functions.expressions import key_symbol, key_time_text, parse_bar_time
+from tickerflow.functions.expressions import key_symbol, key_time_text, parse_date
 from tickerflow.sources.tables import read_table_stream
 
 
@@ -36,7 +36,7 @@ STATE_SCHEMA = (
     "emitted array<struct<symbol: string, bar_end: timestamp_ntz>>"
 )
 PARTIAL_SCHEMA = (
-    "group_symbol string, group_end timestamp_ntz, symbol string, bar_end timestamp_ntz, "
+    "group_symbol string, group_day date, symbol string, bar_end timestamp_ntz, "
     "first_t timestamp_ntz, open double, high double, low double, last_t timestamp_ntz, close double, "
     "volume bigint, n_bars bigint, last_open double, last_high double, last_low double, "
     "last_volume bigint, last_publish_time timestamp"
@@ -54,7 +54,7 @@ def _bucket_state(group_key, frames, state):
     partial bar per (record symbol, record bucket), and a zero-bar row for a
     bucket it fed before but feeds no longer.
     """
-    group_symbol, group_end = group_key
+    group_symbol, group_day = group_key
     best: dict[str, tuple] = {}
     emitted: set[tuple] = set()
     if state.exists:
@@ -89,7 +89,7 @@ def _bucket_state(group_key, frames, state):
         bars.sort(key=lambda b: b[0])
         first, last = bars[0], bars[-1]
         rows.append({
-            "group_symbol": group_symbol, "group_end": group_end, "symbol": symbol, "bar_end": bar_end,
+            "group_symbol": group_symbol, "group_day": group_day, "symbol": symbol, "bar_end": bar_end,
             "first_t": first[0], "open": first[1][_INDEX["open"]],
             "high": max(b[1][_INDEX["high"]] for b in bars), "low": min(b[1][_INDEX["low"]] for b in bars),
             "last_t": last[0], "close": last[1][_INDEX["close"]],
@@ -99,7 +99,7 @@ def _bucket_state(group_key, frames, state):
             "last_publish_time": last[2],
         })
     for symbol, bar_end in emitted - set(buckets):
-        rows.append({"group_symbol": group_symbol, "group_end": group_end, "symbol": symbol,
+        rows.append({"group_symbol": group_symbol, "group_day": group_day, "symbol": symbol,
                      "bar_end": bar_end, "n_bars": 0})
     keys = sorted(best)
     state.update((
@@ -119,14 +119,6 @@ def _is_bar_time(text: str) -> bool:
         len(text) == 16 or text[16] == ":")
 
 
-def bucket_of(time_text: F.Column, minutes: int = BUCKET_MINUTES) -> F.Column:
-    """End of the (end - minutes, end] bucket of a bar-time text."""
-    t = parse_bar_time(time_text)
-    step = minutes * 60 * 1_000_000
-    micros = F.unix_micros(t.cast("timestamp"))
-    return F.timestamp_micros(micros + F.pmod(-micros, F.lit(step))).cast("timestamp_ntz")
-
-
 def _paths(out: str) -> dict[str, str]:
     return {"rollup": os.path.join(out, "rollup"), "checkpoint": os.path.join(out, "checkpoint")}
 
@@ -136,10 +128,10 @@ def start_rollup(spark: SparkSession, topic_path: str, out: str, available_now:
     messages = read_table_stream(spark, topic_path, "topic_messages", max_files_per_trigger)
     keyed = messages.select(
         F.coalesce(key_symbol("key"), F.col("key")).alias("_symbol"),
-        bucket_of(key_time_text("key")).alias("_bar_end"),
+        parse_date(F.substring(key_time_text("key"), 1, 10)).alias("_day"),
         "key", "publish_time", "value",
     )
-    rolled = keyed.groupBy("_symbol", "_bar_end").applyInPandasWithState(
+    rolled = keyed.groupBy("_symbol", "_day").applyInPandasWithState(
         _bucket_state, PARTIAL_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
     paths = _paths(out)
@@ -166,8 +158,8 @@ def current_buckets(spark: SparkSession, out: str) -> DataFrame:
     """Current bar of every record bucket: each group's latest contribution,
     merged across the groups that feed the bucket."""
     log = spark.read.parquet(_paths(out)["rollup"])
-    values = [c for c in log.columns if c not in ("group_symbol", "group_end", "symbol", "bar_end", "batch_id")]
-    latest = log.groupBy("group_symbol", "group_end", "symbol", "bar_end").agg(
+    values = [c for c in log.columns if c not in ("group_symbol", "group_day", "symbol", "bar_end", "batch_id")]
+    latest = log.groupBy("group_symbol", "group_day", "symbol", "bar_end").agg(
         F.max(F.struct("batch_id", *values)).alias("_r")
     ).select("symbol", "bar_end", "_r.*").where(F.col("n_bars") > 0)
     return latest.groupBy("symbol", "bar_end").agg(
