@@ -1,4 +1,4 @@
-"""Wide-column cells and warehouse JSON rows of stock records."""
+"""Wide-column cells of stock records."""
 
 from __future__ import annotations
 
@@ -46,9 +46,3 @@ def current_cell_values(cells: DataFrame) -> DataFrame:
     ).select("row_key", "family", "qualifier", F.col("_w.value").alias("value"),
              F.col("_w.publish_time").alias("publish_time"))
 
-
-def warehouse_json(records: DataFrame) -> F.Column:
-    """Warehouse row of a flat record: nested metadata, null fields omitted."""
-    metadata = F.struct(*[F.col(f) for f in METADATA_FIELDS])
-    doc = F.struct(metadata.alias("metadata"), *[F.col(f) for f in VALUE_FIELDS])
-    return F.to_json(doc, {"ignoreNullFields": "true"})

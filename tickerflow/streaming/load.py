@@ -29,9 +29,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerflow.operators.cells import current_cell_values, records_to_cells, warehouse_json
+from tickerflow.operators.cells import current_cell_values, records_to_cells
 from tickerflow.operators.routing import parse_symbols, route
-from tickerflow.schemas import RECORD_COLUMNS
+from tickerflow.operators.warehouse import to_warehouse_json
+from tickerflow.schemas import METADATA_FIELDS, RECORD_COLUMNS, STOCK_RECORD
 from tickerflow.sources.tables import read_table_stream
 from tickerflow.sources.topic import decode_records, earliest_per_key
 
@@ -148,5 +149,6 @@ def cells_view(spark: SparkSession, out: str) -> DataFrame:
 
 
 def warehouse_rows_view(spark: SparkSession, out: str) -> DataFrame:
-    rows = routed_view(spark, out)
-    return rows.select("route", "key", warehouse_json(rows).alias("json"))
+    """Routed records as warehouse JSON rows of the stock-record schema."""
+    rows = routed_view(spark, out).withColumn("metadata", F.struct(*METADATA_FIELDS))
+    return to_warehouse_json(rows, STOCK_RECORD, "route", "key")
