@@ -143,9 +143,10 @@ def rejects_view(spark: SparkSession, out: str) -> DataFrame:
 
 
 def cells_view(spark: SparkSession, out: str) -> DataFrame:
-    """Current value of every cell written by final survivors."""
-    cells = _current(spark, out, "cells").dropDuplicates(["key", "family", "qualifier"])
-    return current_cell_values(cells)
+    """Current value of every cell written by final survivors.  A survivor
+    emitted by several micro-batches writes identical cells, which the
+    per-cell maximum absorbs."""
+    return current_cell_values(_current(spark, out, "cells"))
 
 
 def warehouse_rows_view(spark: SparkSession, out: str) -> DataFrame:
