@@ -18,7 +18,8 @@ from tickerflow.functions.expressions import (
     wall_clock,
 )
 from tickerflow.operators.warehouse import TIME_OF_DAY, to_warehouse_json
-from tickerflow.plans.archive import object_run_date, object_symbol, parse_symbol_list
+from tickerflow.operators.routing import parse_symbols
+from tickerflow.plans.archive import object_run_date, object_symbol
 
 
 def _one(spark, expr, data, ddl):
@@ -63,7 +64,7 @@ def test_object_names(spark):
 
 
 def test_symbol_lists():
-    assert parse_symbol_list("MSFT, AAPL,AAPL,, msft ") == ["MSFT", "AAPL", "msft"]
+    assert parse_symbols("MSFT, AAPL,AAPL,, msft ") == ["MSFT", "AAPL", "msft"]
 
 
 def test_warehouse_formats(spark):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickerflow.functions.expressions import parse_date, wall_clock
 from tickerflow.operators.records import DAILY_KEYS, reject_reason, split_valid, to_records
+from tickerflow.operators.routing import parse_symbols
 from tickerflow.schemas import (
     EXCHANGE_TZ,
     FX_METADATA_FIELDS,
@@ -31,20 +32,6 @@ AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 ARCHIVE_COLUMNS = ("run_date", "symbol") + tuple(c for c in RECORD_COLUMNS if c != "symbol")
 
 
-def parse_symbol_list(symbols: str | list[str] | None) -> list[str] | None:
-    """Comma-separated symbols: entries trimmed, empty ones dropped, repeats
-    once, case kept."""
-    if symbols is None:
-        return None
-    items = symbols.split(",") if isinstance(symbols, str) else list(symbols)
-    seen: list[str] = []
-    for item in items:
-        item = item.strip()
-        if item and item not in seen:
-            seen.append(item)
-    return seen
-
-
 def daily_archive_records(spark: SparkSession, root: str, run_dates=None, symbols=None):
     """(records, rejects) of the daily archive.
 
@@ -57,7 +44,7 @@ def daily_archive_records(spark: SparkSession, root: str, run_dates=None, symbol
     if run_dates:
         bars = bars.where(F.col("run_date").isin(*[str(d) for d in run_dates]))
     if symbols:
-        bars = bars.where(F.col("_symbol").isin(*parse_symbol_list(symbols)))
+        bars = bars.where(F.col("_symbol").isin(*parse_symbols(symbols)))
     latest = bars.groupBy("run_date", "_symbol").agg(
         F.max(F.struct("received_at", "response_id")).response_id.alias("response_id")
     )
@@ -178,7 +165,7 @@ def staging_completeness_check(spark: SparkSession, root: str, run_date=None, sy
     if run_date is None:
         run_date = staged.agg(F.max("run_date")).first()[0]
     day = F.lit(str(run_date)).cast("date")
-    listed = parse_symbol_list(symbols)
+    listed = parse_symbols(symbols)
     if listed is None:
         expected = staged.select("symbol").distinct()
     else:
