@@ -222,8 +222,8 @@ def fx_archive_records(spark: SparkSession, root: str):
         "timestamp", "open", "high", "low", "close",
     )
     resolved = flat.groupBy("run_date", "fromSymbol", "toSymbol", "timestamp").agg(
-        F.max(F.struct("lastRefreshed", "outputSize", "information", "timeZone", "interval",
-                       "open", "high", "low", "close")).alias("_b")
+        F.max(F.struct("lastRefreshed", "outputSize", "information", "timeZone",
+                       "open", "high", "low", "close", "interval")).alias("_b")
     )
     records = resolved.select(
         "run_date", F.concat_ws("/", "fromSymbol", "toSymbol").alias("pair"), "fromSymbol", "toSymbol",

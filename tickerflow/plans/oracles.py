@@ -323,8 +323,8 @@ ranked AS (
            PARTITION BY try_cast(substr(metadata.lastRefreshed, 1, 10) AS DATE), metadata.fromSymbol,
                         metadata.toSymbol, "timestamp"
            ORDER BY metadata.lastRefreshed DESC, metadata.outputSize DESC, metadata.information DESC,
-                    metadata.timeZone DESC, metadata."interval" DESC NULLS LAST, open DESC, high DESC,
-                    low DESC, close DESC) AS rn
+                    metadata.timeZone DESC, open DESC, high DESC, low DESC, close DESC,
+                    metadata."interval" DESC NULLS LAST) AS rn
   FROM valid
 )
 SELECT run_date, metadata.fromSymbol || '/' || metadata.toSymbol AS pair, metadata.fromSymbol AS fromSymbol,
