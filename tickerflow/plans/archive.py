@@ -22,7 +22,7 @@ from tickerflow.schemas import (
     RECORD_COLUMNS,
 )
 from tickerflow.sources.archive import latest_copy_per_bar, snapshots
-from tickerflow.sources.responses import DAILY, response_bars
+from tickerflow.sources.responses import DAILY, explode_bars, successful_responses
 from tickerflow.sources.tables import read_table
 
 # Spark's built-in Avro file format, addressed by class name so it loads
@@ -35,25 +35,39 @@ ARCHIVE_COLUMNS = ("run_date", "symbol") + tuple(c for c in RECORD_COLUMNS if c
 def daily_archive_records(spark: SparkSession, root: str, run_dates=None, symbols=None):
     """(records, rejects) of the daily archive.
 
-    Per (run_date, symbol) only the latest response counts; its first listed
-    copy of each bar time is kept.
+    Per (run_date, symbol) only the latest response counts; the choice is
+    made on response rows, before any bar is exploded.  Within it the first
+    listed copy of each bar time is kept: one partially aggregated
+    ``min(struct(pos, ...))`` per (response, bar time).
     """
-    bars = response_bars(spark, root, DAILY).withColumn(
-        "run_date", F.to_date(wall_clock("received_at", EXCHANGE_TZ))
-    ).withColumn("_symbol", F.col("metadata")["2. Symbol"])
+    requests = read_table(spark, root, "fetch_requests").select("request_id", "function")
+    responses = (
+        successful_responses(spark, root).where(F.col("bars").isNotNull())
+        .join(requests, "request_id", "left").where(F.col("function") == DAILY)
+        .select("response_id", "received_at", "metadata", "bars",
+                F.to_date(wall_clock("received_at", EXCHANGE_TZ)).alias("run_date"),
+                F.col("metadata")["2. Symbol"].alias("_symbol"))
+    )
     if run_dates:
-        bars = bars.where(F.col("run_date").isin(*[str(d) for d in run_dates]))
+        responses = responses.where(F.col("run_date").isin(*[str(d) for d in run_dates]))
     if symbols:
-        bars = bars.where(F.col("_symbol").isin(*parse_symbols(symbols)))
-    latest = bars.groupBy("run_date", "_symbol").agg(
+        responses = responses.where(F.col("_symbol").isin(*parse_symbols(symbols)))
+    latest = responses.groupBy("run_date", "_symbol").agg(
         F.max(F.struct("received_at", "response_id")).response_id.alias("response_id")
     )
-    chosen = bars.join(latest, ["run_date", "_symbol", "response_id"], "left_semi")
-    first_listed = chosen.groupBy("response_id", "dateTime").agg(F.min("pos").alias("pos"))
-    deduped = chosen.join(first_listed, ["response_id", "dateTime", "pos"], "left_semi").unionByName(
-        chosen.where(F.col("dateTime").isNull())
-    )
-    valid, rejects = split_valid(deduped, reject_reason(F.col("metadata"), DAILY_KEYS))
+    chosen = responses.join(latest.select("response_id"), "response_id", "left_semi")
+    bars = explode_bars(chosen, "response_id", "run_date", "_symbol", "metadata")
+    values = ("open", "high", "low", "close", "volume")
+    # run_date and symbol depend on the response; grouping on them is free.
+    # The metadata map joins back per response, a table of one row per response.
+    first_listed = bars.where(F.col("dateTime").isNotNull()).groupBy(
+        "response_id", "run_date", "_symbol", "dateTime"
+    ).agg(F.min(F.struct("pos", *values)).alias("_b")).join(
+        chosen.select("response_id", "metadata"), "response_id"
+    ).select("response_id", "run_date", "_symbol", "metadata", "dateTime", "_b.pos",
+             *[F.col(f"_b.{v}").alias(v) for v in values])
+    undated = bars.where(F.col("dateTime").isNull()).select(*first_listed.columns)
+    valid, rejects = split_valid(first_listed.unionByName(undated), reject_reason(F.col("metadata"), DAILY_KEYS))
     records = to_records(valid, DAILY_KEYS, "run_date").select(*ARCHIVE_COLUMNS)
     rejects = rejects.select("run_date", F.col("_symbol").alias("symbol"), "response_id", "pos", "dateTime",
                              "reason")
