@@ -35,10 +35,13 @@ def through_date(as_of: F.Column) -> F.Column:
     return F.col("dateTime") < next_midnight
 
 
-def _intraday_bars(spark: SparkSession, root: str, as_of: dt.datetime | None, symbols: list[str] | None):
+def _intraday_bars(spark: SparkSession, root: str, as_of: dt.datetime | None, symbols: list[str] | None,
+                   interval: str | None = None):
     bars = response_bars(spark, root, INTRADAY)
     if symbols:
         bars = bars.where(F.col("metadata")["2. Symbol"].isin(*symbols))
+    if interval:
+        bars = bars.where(F.col("metadata")["4. Interval"] == interval)
     poll = F.lit(as_of).cast("timestamp_ntz") if as_of is not None else wall_clock("received_at", EXCHANGE_TZ)
     return bars.withColumn("_as_of", poll)
 
@@ -55,9 +58,11 @@ def to_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def publish_messages(spark: SparkSession, root: str, time_filter, as_of=None, symbols=None):
-    """(messages, rejects) for intraday responses under ``time_filter``."""
-    bars = _intraday_bars(spark, root, as_of, symbols)
+def publish_messages(spark: SparkSession, root: str, time_filter, as_of=None, symbols=None, interval=None):
+    """(messages, rejects) for intraday responses under ``time_filter``,
+    optionally for some symbols and one bar interval, with a fixed poll time
+    ``as_of`` (New York wall clock) instead of each response's receive time."""
+    bars = _intraday_bars(spark, root, as_of, symbols, interval)
     valid, rejects = split_valid(bars, reject_reason(F.col("metadata"), INTRADAY_KEYS, optional=("interval",)))
     kept = valid.where(time_filter(F.col("_as_of")))
     records = to_records(kept, INTRADAY_KEYS, "received_at")
@@ -65,14 +70,15 @@ def publish_messages(spark: SparkSession, root: str, time_filter, as_of=None, sy
     return to_messages(records), rejects
 
 
-def intraday_publish_job(spark: SparkSession, root: str, as_of=None, symbols=None) -> DataFrame:
+def intraday_publish_job(spark: SparkSession, root: str, as_of=None, symbols=None, interval=None) -> DataFrame:
     """Messages for the bars of the trailing 40 minutes of each poll."""
-    return publish_messages(spark, root, trailing_window, as_of, symbols)[0]
+    return publish_messages(spark, root, trailing_window, as_of, symbols, interval)[0]
 
 
-def intraday_batch_publish_job(spark: SparkSession, root: str, as_of=None, symbols=None) -> DataFrame:
+def intraday_batch_publish_job(spark: SparkSession, root: str, as_of=None, symbols=None,
+                               interval=None) -> DataFrame:
     """Messages for every bar dated up to the poll's calendar date."""
-    return publish_messages(spark, root, through_date, as_of, symbols)[0]
+    return publish_messages(spark, root, through_date, as_of, symbols, interval)[0]
 
 
 def append_to_topic(messages: DataFrame, topic_path: str) -> None:
@@ -81,10 +87,10 @@ def append_to_topic(messages: DataFrame, topic_path: str) -> None:
 
 
 def run_publish(spark: SparkSession, root: str, topic_path: str, rejects_path: str,
-                batch: bool = False, as_of=None, symbols=None) -> None:
+                batch: bool = False, as_of=None, symbols=None, interval=None) -> None:
     """Publish and quarantine in one run: messages appended to the topic,
     rejects appended with their reason."""
     time_filter = through_date if batch else trailing_window
-    messages, rejects = publish_messages(spark, root, time_filter, as_of, symbols)
+    messages, rejects = publish_messages(spark, root, time_filter, as_of, symbols, interval)
     append_to_topic(messages, topic_path)
     rejects.write.mode("append").parquet(rejects_path)
