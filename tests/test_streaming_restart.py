@@ -96,3 +96,32 @@ def test_landed_load_converts_each_file_once(spark, root, scratch):
     want = staged_archive(spark, root)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_replayed_batch_after_failure_between_sinks(spark, sf0001, scratch, monkeypatch):
+    paths = _topic_files(sf0001, scratch)
+    inbox, out = os.path.join(scratch, "topic"), os.path.join(scratch, "out")
+    _stage(paths, inbox, 4)
+    real_write = load._write_batch
+    failed = []
+
+    def failing_write(frame, path, batch_id, partition_by=()):
+        # Made-up crash: the routed sink of the second micro-batch fails once,
+        # after the survivor and cell sinks of that batch were written.
+        if batch_id == 1 and path.endswith("routed") and not failed:
+            failed.append(batch_id)
+            raise RuntimeError("simulated crash between sinks")
+        return real_write(frame, path, batch_id, partition_by)
+
+    monkeypatch.setattr(load, "_write_batch", failing_write)
+    with pytest.raises(Exception):
+        load.run_stream_load(spark, inbox, out, "s", None, max_files_per_trigger=1)
+    assert failed == [1]
+    monkeypatch.setattr(load, "_write_batch", real_write)
+    load.run_stream_load(spark, inbox, out, "s", None, max_files_per_trigger=1)
+
+    routed = load.routed_view(spark, out).collect()
+    assert len(routed) == len({r.key for r in routed})
+    assert {r.key for r in routed} == reference.routed_keys(sf0001, None)
+    cells = load.cells_view(spark, out)
+    assert cells.count() == cells.select("row_key", "family", "qualifier").distinct().count()
