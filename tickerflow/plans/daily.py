@@ -152,6 +152,7 @@ def max_drawdown(spark: SparkSession, root: str) -> DataFrame:
         .where((F.col("bar_date") <= F.col("trough_date")) & (F.col("close") == F.col("_peak_value")))
         .groupBy("symbol").agg(F.min("bar_date").alias("peak_date"))
     )
+    # Adding 0.0 turns a -0.0 drawdown (a symbol that never falls) into 0.0.
     return trough.join(peaks, "symbol", "left").select(
         "symbol", (F.col("max_drawdown") + F.lit(0.0)).alias("max_drawdown"), "peak_date", "trough_date"
     )
