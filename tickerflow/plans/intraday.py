@@ -238,11 +238,14 @@ def publish_latency_quantiles(spark: SparkSession, root: str, accuracy: int = 10
     return out.select("day", "n", *[F.col("_q")[i].alias(c) for i, c in enumerate(("p50", "p90", "p99"))])
 
 
-def approx_distinct_keys_per_day(spark: SparkSession, root: str, rsd: float = 0.007) -> DataFrame:
-    """HyperLogLog estimates of distinct ids and symbols per bar date.
-
-    A relative standard deviation of 0.7% keeps a 2% error bound at more
-    than three standard deviations; only the sketches are shuffled."""
+def approx_distinct_keys_per_day(spark: SparkSession, root: str, lg_config_k: int = 16) -> DataFrame:
+    """Sketch estimates of distinct ids and symbols per bar date.
+
+    HyperLogLog sketches (``hll_sketch_agg``) with 2^16 buckets: a relative
+    standard error of about 0.4%, so a 2% error bound holds at five
+    standard deviations; small sets stay in the sketch's exact sparse mode.
+    Only the sketches are shuffled, and they can be stored and merged later
+    with ``hll_union_agg``."""
     msgs = _all_messages(spark, root).select("key")
     rows = msgs.select(
         "key", key_symbol("key").alias("_sym"),
@@ -250,8 +253,8 @@ def approx_distinct_keys_per_day(spark: SparkSession, root: str, rsd: float = 0.
     ).where(F.col("day").isNotNull())
     out = rows.groupBy("day").agg(
         F.count("*").alias("n_messages"),
-        F.approx_count_distinct("key", rsd).cast("double").alias("approx_keys"),
-        F.approx_count_distinct("_sym", rsd).cast("double").alias("approx_symbols"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("key", lg_config_k)).cast("double").alias("approx_keys"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("_sym", lg_config_k)).cast("double").alias("approx_symbols"),
     )
     return out
 
