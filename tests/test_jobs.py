@@ -145,8 +145,7 @@ def _within_rank(values, reported, q, tol=0.01):
 def test_publish_latency_quantiles_within_rank_error(spark, sf001):
     lags = intraday._lags(spark, sf001).select(
         F.to_date("bar_time").alias("day"),
-        ((F.unix_micros(F.col("_local").cast("timestamp")) - F.unix_micros(F.col("bar_time").cast("timestamp")))
-         / 1e6).alias("lag")).toPandas()
+        (F.timestamp_diff("MICROSECOND", "bar_time", "_local") / 1e6).alias("lag")).toPandas()
     for row in intraday.publish_latency_quantiles(spark, sf001).collect():
         values = lags[lags.day == row.day].lag.tolist()
         assert row.n == len(values)

@@ -59,3 +59,19 @@ def test_matches_sql_sf001(spark, sf001, name):
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_matches_sql_odd(spark, odd, name):
     assert_same(QUERIES[name](spark, odd), duck(odd), ORACLE_SQL[name])
+
+
+ZONE_SENSITIVE = ("late_messages", "publisher_activity", "fetch_outcomes", "response_freshness",
+                  "daily_archive_job", "filter_on_date")
+
+
+@pytest.mark.parametrize("name", ZONE_SENSITIVE)
+def test_results_do_not_depend_on_session_zone(spark, sf001, name):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = QUERIES[name](spark, sf001)
+        rows = df.collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert_same(spark.createDataFrame(rows, df.schema), duck(sf001), ORACLE_SQL[name])

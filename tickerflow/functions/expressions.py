@@ -66,12 +66,26 @@ def key_time_text(key: Column | str) -> Column:
     return F.when(F.instr(k, "@") > 0, F.substring_index(k, "@", -1))
 
 
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def epoch_micros_ntz(micros: Column) -> Column:
+    """TIMESTAMP_NTZ that many microseconds after 1970-01-01 00:00."""
+    return F.timestamp_add("MICROSECOND", micros, F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
+
+
+def ntz_micros(t: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a TIMESTAMP_NTZ value."""
+    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), t)
+
+
 def wall_clock(instant: Column | str, tz: str = EXCHANGE_TZ) -> Column:
-    """An instant (TIMESTAMP, UTC) as wall-clock TIMESTAMP_NTZ in zone ``tz``.
+    """An instant (TIMESTAMP) as wall-clock TIMESTAMP_NTZ in zone ``tz``.
 
-    Assumes the UTC session clock that every job sets.
-    """
-    return F.convert_timezone(F.lit("UTC"), F.lit(tz), col(instant).cast("timestamp_ntz"))
+    ``from_utc_timestamp`` shifts the instant's microseconds by the zone's
+    offset at that instant; the shifted count is read back as a zone-less
+    value, so the result does not depend on the session time zone."""
+    return epoch_micros_ntz(F.unix_micros(F.from_utc_timestamp(col(instant), tz)))
 
 
 def minutes_between(later: Column, earlier: Column) -> Column:
@@ -80,10 +94,9 @@ def minutes_between(later: Column, earlier: Column) -> Column:
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:
-    """(later - earlier) in seconds, with microsecond precision; works for
-    TIMESTAMP and TIMESTAMP_NTZ alike."""
-    micros = F.unix_micros(later.cast("timestamp")) - F.unix_micros(earlier.cast("timestamp"))
-    return micros.cast("double") / F.lit(1e6)
+    """(later - earlier) in seconds, with microsecond precision; both sides
+    TIMESTAMP or both TIMESTAMP_NTZ."""
+    return F.timestamp_diff("MICROSECOND", earlier, later).cast("double") / F.lit(1e6)
 
 
 def safe_ratio(num: Column, den: Column) -> Column:

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from tickerflow.functions.codec_udfs import decode_payload
 from tickerflow.functions.expressions import (
+    epoch_micros_ntz,
     key_symbol,
     key_time_text,
     minutes_between,
+    ntz_micros,
     parse_bar_time,
     parse_date,
     safe_ratio,
@@ -86,10 +88,9 @@ def bucket_end(t: F.Column, width: str | int) -> F.Column:
     if minutes <= 0 or 1440 % minutes:
         raise ValueError(f"unsupported bucket width {width!r}")
     step = minutes * 60 * 1_000_000
-    micros = F.unix_micros(t.cast("timestamp"))
+    micros = ntz_micros(t)
     # Round up to the next multiple of the width, in exact integer arithmetic.
-    end = micros + F.pmod(-micros, F.lit(step))
-    return F.timestamp_micros(end).cast("timestamp_ntz")
+    return epoch_micros_ntz(micros + F.pmod(-micros, F.lit(step)))
 
 
 def resample(minutes: DataFrame, width: str | int) -> DataFrame:

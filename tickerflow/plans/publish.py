@@ -42,7 +42,8 @@ def _intraday_bars(spark: SparkSession, root: str, as_of: dt.datetime | None, sy
         bars = bars.where(F.col("metadata")["2. Symbol"].isin(*symbols))
     if interval:
         bars = bars.where(F.col("metadata")["4. Interval"] == interval)
-    poll = F.lit(as_of).cast("timestamp_ntz") if as_of is not None else wall_clock("received_at", EXCHANGE_TZ)
+    poll = (F.lit(str(as_of)).cast("timestamp_ntz") if as_of is not None
+            else wall_clock("received_at", EXCHANGE_TZ))
     return bars.withColumn("_as_of", poll)
 
 
