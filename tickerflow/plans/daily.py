@@ -203,17 +203,13 @@ def sector_return_correlation(spark: SparkSession, root: str, min_days: int = 3)
         both = F.col(f"`{a}`").isNotNull() & F.col(f"`{b}`").isNotNull()
         xa = F.when(both, F.col(f"`{a}`"))
         xb = F.when(both, F.col(f"`{b}`"))
-        aggs += [
-            F.count(xa).alias(f"n{i}"),
-            F.var_pop(xa).alias(f"va{i}"),
-            F.var_pop(xb).alias(f"vb{i}"),
-            F.corr(xa, xb).alias(f"c{i}"),
-        ]
+        aggs += [F.count(xa).alias(f"n{i}"), F.corr(xa, xb).alias(f"c{i}")]
     stats = wide.agg(*aggs)
+    # corr is NaN exactly when one of the two series is constant.
     rows = F.array(*[
         F.struct(F.lit(a).alias("sector_a"), F.lit(b).alias("sector_b"),
                  F.col(f"n{i}").alias("n_days"),
-                 F.when((F.col(f"va{i}") > 0) & (F.col(f"vb{i}") > 0), F.col(f"c{i}")).alias("corr"))
+                 F.when(~F.isnan(F.col(f"c{i}")), F.col(f"c{i}")).alias("corr"))
         for i, (a, b) in enumerate(pairs)
     ])
     return stats.select(F.inline(rows)).where(F.col("n_days") >= min_days)
