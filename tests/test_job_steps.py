@@ -80,3 +80,35 @@ def test_raw_responses_are_stored_before_parsing(spark, sf0001, scratch):
     stored = spark.read.parquet(path)
     assert stored.count() == 3 * requests.count()
     assert stored.groupBy("request_id").agg(F.max("attempt").alias("a")).where("a != 2").count() == 0
+
+
+def test_manifest_edge_names(spark, scratch):
+    import datetime as dt
+
+    from tickerflow.schemas import TABLES
+
+    t = dt.datetime(2020, 4, 8, 13, 0, tzinfo=dt.timezone.utc)
+    # Made-up storage notifications.
+    rows = [
+        (1, "b", "stock/2020-04-08/MSFT--00000-of-00001.avro", 10, "OBJECT_FINALIZE", t),
+        (2, "b", "stock/2020-04-08/MSFT--00000-of-00001.avro", 10, "OBJECT_FINALIZE", t + dt.timedelta(1)),
+        (3, "b", "stock/2020-04-08/BRK-B--00000-of-00001.avro", 10, "OBJECT_FINALIZE", t),
+        (4, "b", "stock/2020-04-08/a.avro.tmp-1", 10, "OBJECT_FINALIZE", t),
+        (5, "b", "stock/2020-04-08/X-manifest-notavro", 10, "OBJECT_FINALIZE", t),
+        (6, "b", "stock/2020-04-08/GONE--00000-of-00001.avro", 10, "OBJECT_DELETE", t),
+        (7, "b", "stock/bad-date/Z.avro", 10, "OBJECT_FINALIZE", t),
+    ]
+    spark.createDataFrame(rows, TABLES["landed_files"]).write.parquet(os.path.join(scratch, "landed_files.parquet"))
+    spark.createDataFrame([], TABLES["archive_records"]).write.parquet(os.path.join(scratch, "archive_records.parquet"))
+    got = {r.input_uri: (r.symbol, r.run_date, r.output_location, r.first_seen)
+           for r in archive.landed_file_manifest(spark, scratch, "stage").collect()}
+    assert got == {
+        "b/stock/2020-04-08/MSFT--00000-of-00001.avro":
+            ("MSFT", dt.date(2020, 4, 8), "stage/stock/2020-04-08/MSFT", t.replace(tzinfo=None)),
+        "b/stock/2020-04-08/BRK-B--00000-of-00001.avro":
+            ("BRK-B", dt.date(2020, 4, 8), "stage/stock/2020-04-08/BRK-B", t.replace(tzinfo=None)),
+        "b/stock/bad-date/Z.avro": ("Z", None, "stage/stock/bad-date/Z", t.replace(tzinfo=None)),
+    }
+    # Files that landed without records count as missing.
+    missing = archive.staging_completeness_check(spark, scratch, "2020-04-08", "MSFT, BRK-B").collect()
+    assert sorted(r.symbol for r in missing) == ["BRK-B", "MSFT"]
