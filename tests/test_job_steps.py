@@ -112,3 +112,35 @@ def test_manifest_edge_names(spark, scratch):
     # Files that landed without records count as missing.
     missing = archive.staging_completeness_check(spark, scratch, "2020-04-08", "MSFT, BRK-B").collect()
     assert sorted(r.symbol for r in missing) == ["BRK-B", "MSFT"]
+
+
+def test_polled_session_publishes_520_and_loads_390(spark, scratch):
+    import datetime as dt
+
+    from tickerflow.schemas import TABLES
+    from tickerflow.streaming import load
+
+    # Made-up provider answers: one symbol, a bar each minute 09:31-16:00
+    # New York time, polled every 30 minutes 09:00-16:30 (UTC-4 that day).
+    day = dt.datetime(2020, 3, 10)
+    bars = [(day + dt.timedelta(hours=9, minutes=31 + i), 1.0, 2.0, 0.5, 1.5, 10) for i in range(390)]
+    meta = {"1. Information": "i", "2. Symbol": "MSFT", "3. Last Refreshed": "r", "4. Interval": "1min",
+            "5. Output Size": "Compact", "6. Time Zone": "US/Eastern"}
+    requests, responses = [], []
+    for n in range(16):
+        poll = day + dt.timedelta(hours=9, minutes=30 * n)
+        received = (poll + dt.timedelta(hours=4)).replace(tzinfo=dt.timezone.utc)
+        upto = [b for b in bars if b[0] <= poll][::-1][:100]
+        requests.append((n, "MSFT", "TIME_SERIES_INTRADAY", "1min", "compact", received))
+        responses.append((n, n, received, 200, None, meta, upto))
+    spark.createDataFrame(requests, TABLES["fetch_requests"]).write.parquet(
+        os.path.join(scratch, "fetch_requests.parquet"))
+    spark.createDataFrame(responses, TABLES["quote_responses"]).write.parquet(
+        os.path.join(scratch, "quote_responses.parquet"))
+    topic, rejects = os.path.join(scratch, "topic"), os.path.join(scratch, "rejects")
+    publish.run_publish(spark, scratch, topic, rejects)
+    assert spark.read.parquet(topic).count() == 520
+    out = os.path.join(scratch, "load")
+    load.run_stream_load(spark, topic, out, "stock", "MSFT")
+    assert load.routed_view(spark, out).count() == 390
+    assert load.symbol_table(spark, out, "stock", "MSFT").count() == 390
