@@ -7,6 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerflow.llm.near_duplicates import near_duplicates
+from tickerflow.llm.quality_classifier import score_quality
+from tickerflow.llm.quality_rules import STATISTICS, document_statistics, judge_quality
+from tickerflow.llm.storage import stored
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -16,3 +19,15 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their four-word shingles."""
     return near_duplicates(_table(spark, root, "documents"), shingle_words=4, percent=80)
+
+
+def document_quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics of every document and whether the quality rules keep it."""
+    table = stored(document_statistics(_table(spark, root, "documents")), "document-statistics")
+    return judge_quality(None, table).select("row.doc_id", *STATISTICS, "base_failed", "kept", "distance")
+
+
+def document_quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """A quality score for every document, learned from the labelled ones outside a held-out fifth."""
+    table = stored(document_statistics(_table(spark, root, "documents")), "document-statistics")
+    return score_quality(table, _table(spark, root, "labels"))
