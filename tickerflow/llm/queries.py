@@ -5,7 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickerflow.llm.decontamination import contamination_report
+from tickerflow.llm.line_dedup import drop_repeated_lines
 from tickerflow.llm.near_duplicates import near_duplicates
 from tickerflow.llm.quality_classifier import score_quality
 from tickerflow.llm.quality_rules import STATISTICS, document_statistics, judge_quality
@@ -31,3 +34,15 @@ def document_quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """A quality score for every document, learned from the labelled ones outside a held-out fifth."""
     table = stored(document_statistics(_table(spark, root, "documents")), "document-statistics")
     return score_quality(table, _table(spark, root, "labels"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """How many lines every document has and loses as repeats, and the hash of what stays."""
+    left = drop_repeated_lines(_table(spark, root, "documents"))
+    return left.select("row.doc_id", "n_lines", "n_dropped",
+                       F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """The benchmark items and words found in every document."""
+    return contamination_report(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
