@@ -12,7 +12,13 @@ from tickerflow.llm.line_dedup import drop_repeated_lines
 from tickerflow.llm.near_duplicates import near_duplicates
 from tickerflow.llm.quality_classifier import score_quality
 from tickerflow.llm.quality_rules import STATISTICS, document_statistics, judge_quality
+from tickerflow.llm.source_mixing import DOMAINS, mix_domains
 from tickerflow.llm.storage import stored
+from tickerflow.llm.url_filter import judge_urls
+
+#: Longest match wins; a rule covers its host's subdomains.
+URL_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"),
+             ("block", "net/fr/"))
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -46,3 +52,15 @@ def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFram
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """The benchmark items and words found in every document."""
     return contamination_report(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or by its path template."""
+    return judge_urls(_table(spark, root, "pages"), URL_RULES)
+
+
+def domain_mixing_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Domain probabilities of every document and the rate that brings the corpus to its target weights."""
+    slim = _table(spark, root, "documents").select("doc_id", "text")
+    return mix_domains(slim, _table(spark, root, "labels")).select(
+        "row.doc_id", "n_words", *(f"p_{k}" for k in DOMAINS), "rate", "copies")
