@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.llm.decontamination import contamination_report
+from tickerflow.llm.language_model import language_model_scores
 from tickerflow.llm.line_dedup import drop_repeated_lines
 from tickerflow.llm.near_duplicates import near_duplicates
 from tickerflow.llm.quality_classifier import score_quality
 from tickerflow.llm.quality_rules import STATISTICS, document_statistics, judge_quality
+from tickerflow.llm.repeated_passages import repeated_passages
 from tickerflow.llm.source_mixing import DOMAINS, mix_domains
 from tickerflow.llm.storage import stored
 from tickerflow.llm.url_filter import judge_urls
@@ -64,3 +66,13 @@ def domain_mixing_rates(spark: SparkSession, root: str) -> DataFrame:
     slim = _table(spark, root, "documents").select("doc_id", "text")
     return mix_domains(slim, _table(spark, root, "labels")).select(
         "row.doc_id", "n_words", *(f"p_{k}" for k in DOMAINS), "rate", "copies")
+
+
+def document_language_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How usual the words of every document are, given the two before them, in the whole corpus."""
+    return language_model_scores(_table(spark, root, "documents"))
+
+
+def passages_shared_by_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 50 words and more that several documents hold."""
+    return repeated_passages(_table(spark, root, "documents"))
