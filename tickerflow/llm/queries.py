@@ -14,6 +14,7 @@ from tickerflow.llm.near_duplicates import near_duplicates
 from tickerflow.llm.quality_classifier import score_quality
 from tickerflow.llm.quality_rules import STATISTICS, document_statistics, judge_quality
 from tickerflow.llm.repeated_passages import repeated_passages
+from tickerflow.llm.secrets import find_secrets
 from tickerflow.llm.source_mixing import DOMAINS, mix_domains
 from tickerflow.llm.storage import stored
 from tickerflow.llm.url_filter import judge_urls
@@ -76,3 +77,8 @@ def document_language_scores(spark: SparkSession, root: str) -> DataFrame:
 def passages_shared_by_documents(spark: SparkSession, root: str) -> DataFrame:
     """Passages of 50 words and more that several documents hold."""
     return repeated_passages(_table(spark, root, "documents"))
+
+
+def secrets_in_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds passwords, keys and tokens."""
+    return find_secrets(_table(spark, root, "documents"))
