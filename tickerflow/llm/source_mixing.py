@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickerflow.llm.gaussians import class_log_densities, fit_classes
 from tickerflow.llm.storage import stored
-from tickerflow.llm.text_statistics import with_statistics
+from tickerflow.llm.text_statistics import computed_once, with_statistics
 
 DOMAINS = ("clean", "toxic", "poor")
 TARGETS = {"clean": 0.985, "toxic": 0.01, "poor": 0.005}
@@ -56,7 +56,7 @@ def domain_posteriors(docs: DataFrame, labels: DataFrame) -> DataFrame:
     domains = domain_of_labels(labels)
     lexicon = telling_words(docs, domains)
     words = F.greatest(F.col("n_words"), F.lit(1)).cast("double")
-    told = F.size(F.array_intersect(_words(F.col("row.text")), F.array(*map(F.lit, lexicon)).cast("array<string>")))
+    told = computed_once(F.size(F.array_intersect(_words(F.col("row.text")), F.array(*map(F.lit, lexicon)).cast("array<string>"))))
     features = [F.log1p(F.col("n_words").cast("double")), F.col("word_chars") / words, F.sqrt(F.col("n_marks") / words),
                 F.sqrt(F.col("n_capitals") / words), F.log1p(told.cast("double"))]
     x = [F.col(f"x{i}") for i in range(len(features))]
@@ -67,7 +67,8 @@ def domain_posteriors(docs: DataFrame, labels: DataFrame) -> DataFrame:
     scored = described.select("row", "n_words", *(c.alias(f"d_{k}") for k, c in log_densities.items()))
     top = F.greatest(*(F.col(f"d_{k}") for k in DOMAINS))
     total = sum((F.exp(F.col(f"d_{k}") - top) for k in DOMAINS), F.lit(0.0))
-    return scored.select("row", "n_words", *((F.exp(F.col(f"d_{k}") - top) / total).alias(f"p_{k}") for k in DOMAINS))
+    return scored.select("row", "n_words", *(
+        computed_once(F.exp(F.col(f"d_{k}") - top) / total, "double").alias(f"p_{k}") for k in DOMAINS))
 
 
 def _rate(push: Mapping[str, float]) -> Column:
@@ -98,7 +99,8 @@ def mix_domains(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float]
     """``row``, n_words, the domain probabilities, rate and copies for every row of ``docs``.
 
     ``copies`` rounds the rate to a whole number by a hash of the id, so that it is right on
-    average; rates within 0.05 of a whole number are rounded to it.
+    average.  Rates within 0.1 of a whole number are rounded to it, and documents that more
+    likely than not are of the domain with the largest target keep one copy at least.
 
     Null and empty texts have no tokens, and a rate like others with their statistics.  Without
     labels all domains look alike, and every document keeps about the same rate.
@@ -107,5 +109,6 @@ def mix_domains(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float]
     slim = stored(table.select("n_words", *(f"p_{k}" for k in DOMAINS)), "domain-posteriors")
     chance = F.pmod(F.xxhash64(F.col("row.doc_id")), F.lit(1_000_000)) / 1_000_000
     rate = fit_rates(slim, targets)
-    return table.withColumn("rate", rate).withColumn("copies", F.when(
-        F.abs(F.col("rate") - F.round("rate")) <= 0.05, F.round("rate")).otherwise(F.floor(F.col("rate") + chance)).cast("int"))
+    least = (F.col(f"p_{max(DOMAINS, key=lambda k: targets[k])}") >= 0.5).cast("int")
+    drawn = F.when(F.abs(F.col("rate") - F.round("rate")) <= 0.1, F.round("rate")).otherwise(F.floor(F.col("rate") + chance))
+    return table.withColumn("rate", rate).withColumn("copies", F.greatest(drawn.cast("int"), least))

@@ -16,6 +16,11 @@ def count_of(text: Column, characters: str) -> Column:
     return (F.length(text) - F.length(F.translate(text, characters, ""))).cast("long")
 
 
+def computed_once(value: Column, kind: str = "long") -> Column:
+    """``value``, marked as nondeterministic: Spark leaves filters above it, and doesn't compute it again in them."""
+    return F.coalesce(value.cast(kind), F.rand(0).cast(kind))
+
+
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda total, x: total + x)
 
@@ -52,4 +57,4 @@ def with_statistics(df: DataFrame, text: str = "text") -> DataFrame:
     df = df.select(*counts, F.sort_array(F.transform(again, lambda key: key - low(key))).alias("places"))
     covered = F.transform("places", lambda place, i: F.least(F.lit(3), F.coalesce(
         F.get("places", i + 1) - place, F.lit(3))).cast("long"))
-    return df.select(*counts, _total(covered).alias("n_repeat_words"))
+    return df.select(*counts, computed_once(_total(covered)).alias("n_repeat_words"))
