@@ -7,8 +7,10 @@ the Jaccard similarity thins them, and the full shingle sets decide.
 
 Groups of copies are never expanded into pairs.  Documents with equal shingle sets are
 folded into one before anything is compared, and inside a band's bucket every document is
-compared with one pivot.  Only where that leaves the members of a bucket in different
-components are the members of different components compared with each other.
+compared with one pivot.  Where that leaves the members of a bucket in different components,
+a small bucket compares all of them across components; a large one takes new pivots, again
+and again, until none of them finds a link.  So the work stays in proportion to the buckets'
+sizes, and two documents share about a dozen buckets, each with pivots of its own.
 """
 
 from __future__ import annotations
@@ -32,6 +34,9 @@ BAND = 4
 #: Sets up to this size also share candidates by their smallest hashes, which finds every link.
 SMALL_SET = 40
 
+#: Up to this size, a bucket's members are compared with each other, beyond it with pivots.
+SMALL_BUCKET = 24
+
 _TABLE = byte_table(WHITESPACE)
 _SKETCH = "doc_id long, n_shingles long, low long, high long, registers binary, least array<long>"
 
@@ -94,21 +99,23 @@ def _sketches(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterat
                               schema=schema)
 
 
-def estimated_similarity(a: np.ndarray, b: np.ndarray, smaller: np.ndarray) -> np.ndarray:
+def estimated_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Jaccard similarity of sets from their registers (one row each), less the share of chance matches."""
     chance = 2.0 ** -(MANTISSA + 1)
     match = (a == b).mean(1)
-    return np.clip((match - chance) / (1 - chance), 0, 1) + 5 * np.sqrt(0.25 / np.minimum(BUCKETS, smaller))
+    return np.clip((match - chance) / (1 - chance), 0, 1)
 
 
 @F.pandas_udf(BooleanType())
 def _may_be_similar(a: pd.Series, b: pd.Series, n_a: pd.Series, n_b: pd.Series, percent: pd.Series) -> pd.Series:
-    """Whether the estimate plus five standard errors reaches the threshold, and the sizes allow it."""
+    """Whether the estimate plus four standard errors reaches the threshold, and the sizes allow it."""
     if not len(a):
         return pd.Series([], dtype=bool)
     left, right = (np.frombuffer(b"".join(x), np.uint16).reshape(-1, BUCKETS) for x in (a, b))
     low, high = np.minimum(n_a, n_b), np.maximum(n_a, n_b)
-    return pd.Series((100 * low >= percent * high) & (estimated_similarity(left, right, low.to_numpy()) * 100 >= percent))
+    share = percent / 100
+    error = np.sqrt(np.maximum(share * (1 - share), 0.01) / np.minimum(BUCKETS, low))
+    return pd.Series((low >= share * high - 1e-9) & (estimated_similarity(left, right) + 4 * error >= share))
 
 
 def _confirmed(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -135,6 +142,29 @@ def _links(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, n: int, perc
         .mapInArrow(lambda batches: _confirmed(batches, n, percent), "a long, b long")
 
 
+def _apart(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The members of buckets that the links so far leave in several components."""
+    placed = connected_components(links)
+    located = members.join(placed, F.col("doc_id") == F.col("node"), "left") \
+        .select("band", "n", "doc_id", "pivot", F.coalesce("component", "doc_id").alias("component"))
+    split = located.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")) \
+        .where("x <> y").select("band")
+    return stored(located.where("n > 2").join(split, "band"), "near-apart")
+
+
+def _next_pairs(apart: DataFrame, attempt: int) -> DataFrame:
+    """Pairs from different components: all of a small bucket, those with a new pivot in a large one."""
+    rest = apart.where((F.col("n") <= SMALL_BUCKET) & (F.col("doc_id") != F.col("pivot"))) \
+        .select("band", F.col("doc_id").alias("a"), "component")
+    other = rest.select("band", F.col("a").alias("b"), F.col("component").alias("other"))
+    within = rest.join(other, "band").where("a < b and component <> other").select("a", "b")
+    large = apart.where(F.col("n") > SMALL_BUCKET)
+    pivots = large.groupBy("band").agg(F.min_by(F.struct(F.col("doc_id").alias("b"), F.col("component").alias("other")),
+                                                F.xxhash64("doc_id", "band", F.lit(attempt))).alias("p"))
+    spokes = large.join(pivots, "band").where("component <> p.other").select(F.col("doc_id").alias("a"), "p.b")
+    return within.unionByName(spokes).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents whose sets of word shingles overlap by at least ``percent``.
 
@@ -157,26 +187,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     bands = F.transform(F.sequence(F.lit(0), F.lit(BUCKETS // BAND - 1)), lambda i: F.xxhash64(
         i, F.substring("registers", i * (2 * BAND) + 1, F.lit(2 * BAND))))
-    members = stored(first.select("doc_id", F.explode(F.concat(bands, F.coalesce(
-        "least", F.array().cast("array<long>")))).alias("band")), "near-bands")
-    pivots = members.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n")).where("n > 1")
-    spokes = members.join(pivots, "band").where("doc_id <> pivot") \
-        .select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct()
-    links = stored(_links(spokes, first, texts, shingle_words, percent), "near-links")
-
-    # Buckets of three and more whose members the pivot didn't bring together: compare across components.
-    placed = connected_components(links)
-    located = members.join(pivots.where("n > 2"), "band").join(placed, F.col("doc_id") == F.col("node"), "left") \
-        .select("band", "doc_id", "pivot", F.coalesce("component", "doc_id").alias("component"))
-    apart = located.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")) \
-        .where("x <> y").select("band")
-    rest = stored(located.where("doc_id <> pivot").join(apart, "band"), "near-rest")
-    other = rest.select("band", F.col("doc_id").alias("b"), F.col("component").alias("other"))
-    across = rest.withColumnRenamed("doc_id", "a").join(other, "band").where("a < b and component <> other") \
-        .select("a", "b").distinct()
-    more = _links(across, first, texts, shingle_words, percent)
-
-    groups = connected_components(links.unionByName(more).unionByName(twins))
+    members = first.select("doc_id", F.explode(F.concat(bands, F.coalesce(
+        "least", F.array().cast("array<long>")))).alias("band"))
+    size = members.groupBy("band").agg(F.count("*").alias("n"), F.min("doc_id").alias("pivot")).where("n > 1")
+    members = stored(members.join(size, "band"), "near-bands")
+    links = stored(_links(members.where("doc_id <> pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b"))
+                          .distinct(), first, texts, shingle_words, percent), "near-links")
+    attempt, found = 0, True
+    while found:
+        attempt += 1
+        apart = _apart(members if attempt == 1 else members.where(F.col("n") > SMALL_BUCKET), links)
+        new = stored(_links(_next_pairs(apart, attempt), first, texts, shingle_words, percent), "near-links")
+        found = not new.isEmpty()
+        links = links.unionByName(new)
+
+    groups = connected_components(links.unionByName(twins))
     return sketches.select("doc_id", "n_shingles").join(
         groups.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
