@@ -20,11 +20,20 @@ from tickerflow.llm.wordhash import PUNCTUATION, Words, byte_table, hash_words,
 #: Words in a chunk of documents, and listed n-grams in a partition of the count table, on average.
 CHUNK_WORDS, PART_NGRAMS = 1_000_000, 3_000_000
 #: Bits of a hash that tell n-grams of one partition apart.
-KEY_BITS = 40
+KEY_BITS = 36
 
 _TABLE = byte_table(PUNCTUATION)
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """All lowest bytes, then all second ones and so on: the high ones are mostly zero and compress to nothing."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def _keys(words: Words, order: int, part_bits: int) -> np.ndarray:
     """For every order (rows) and word (columns), the key of the n-gram that ends there; 0 where the text begins later."""
     keys = np.zeros((order, len(words.hashes)), np.uint64)
@@ -45,8 +54,8 @@ def _asked(table: pa.Table, order: int, part_bits: int) -> pa.Table:
     for begin, end in zip(first, np.append(first[1:], len(keys))):
         gaps = np.diff(keys[begin:end])
         small = gaps.max(initial=0) < 1 << 32
-        rows.append((int(part[begin]), int(keys[begin]), small, gaps.astype(np.uint32 if small else np.uint64).tobytes(),
-                     np.minimum(counts[begin:end], (1 << 32) - 1).astype(np.uint32).tobytes()))
+        rows.append((int(part[begin]), int(keys[begin]), small, _packed(gaps.astype(np.uint32 if small else np.uint64)),
+                     _packed(np.minimum(counts[begin:end], (1 << 32) - 1).astype(np.uint32))))
     part, start, small, gaps, counts = map(list, zip(*rows)) if rows else ([],) * 5
     return pa.table({"chunk": pa.array([table.column("chunk")[0].as_py()] * len(rows), pa.int64()), "part": pa.array(part, pa.int64()),
                      "start": pa.array(start, pa.int64()), "small": pa.array(small, pa.bool_()), "gaps": pa.array(gaps, pa.binary()),
@@ -57,14 +66,14 @@ def _counted(table: pa.Table) -> pa.Table:
     """One partition of the count table: for every chunk's list, the corpus counts in the list's order."""
     lists, sizes = [], []
     for start, small, gaps in zip(*(table.column(c).to_pylist() for c in ("start", "small", "gaps"))):
-        keys = np.cumsum(np.append(np.uint64(start), np.frombuffer(gaps, np.uint32 if small else np.uint64).astype(np.uint64)))
+        keys = np.cumsum(np.append(np.uint64(start), _unpacked(gaps, np.uint32 if small else np.uint64).astype(np.uint64)))
         lists.append(keys)
         sizes.append(len(keys))
-    counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.uint32)
+    counts = np.concatenate([_unpacked(x, np.uint32) for x in table.column("counts").to_pylist()])
     distinct, index = np.unique(np.concatenate(lists), return_inverse=True)
     total = np.minimum(np.bincount(index, counts, len(distinct)), (1 << 32) - 1).astype(np.uint32)[index]
     return pa.table({"chunk": table.column("chunk"), "part": table.column("part"),
-                     "totals": pa.array([x.tobytes() for x in np.split(total, np.cumsum(sizes)[:-1])], pa.binary())})
+                     "totals": pa.array([_packed(x) for x in np.split(total, np.cumsum(sizes)[:-1])], pa.binary())})
 
 
 def backoff_scores(totals: np.ndarray, n_words: int, factor: float, least: int) -> np.ndarray:
@@ -87,7 +96,7 @@ def _scored(docs: pa.Table, totals: pa.Table, order: int, part_bits: int, n_word
     found = np.zeros(keys.shape, np.uint32)
     if there.any():
         answers = dict(zip(totals.column("part").to_pylist(), totals.column("totals").to_pylist()))
-        counts = np.frombuffer(b"".join(answers[k] for k in sorted(answers)), np.uint32)
+        counts = np.concatenate([_unpacked(answers[k], np.uint32) for k in sorted(answers)])
         found[there] = counts[np.unique(keys[there], return_inverse=True)[1]]
     sums = np.append(0.0, np.cumsum(backoff_scores(found, n_words, factor, least)))
     n, score = np.diff(words.first), sums[words.first[1:]] - sums[words.first[:-1]]
@@ -106,8 +115,8 @@ def language_model_scores(docs: DataFrame, order: int = 3, factor: float = 0.4,
     A word scores the relative frequency of the longest n-gram (up to ``order`` words) that ends
     with it and occurs at least ``least`` times in all documents; each step to a shorter one costs
     ``factor``.  Words are runs of letters, digits and characters beyond ASCII, with A-Z
-    lower-cased.  N-grams are told apart by hashes of over 40 bits, which confuses about one in a
-    million.  Null and blank texts have no words and a log_score of 0.
+    lower-cased.  N-grams are told apart by hashes of 40 bits and more, which confuses about one in a
+    hundred thousand.  Null and blank texts have no words and a log_score of 0.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     n_words = texts.select("text").mapInArrow(_word_counts, "n long").agg(F.sum("n")).first()[0] or 0
