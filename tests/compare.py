@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ("tickers", "currencies", "fetch_requests", "quote_responses", "topic_messages", "landed_files",
-          "archive_records", "fx_quotes")
+          "archive_records", "fx_quotes", "publish_polls")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -6,10 +6,11 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck
-from tickerflow.plans import archive, daily, fx, intraday, responses, streams
+from tickerflow.plans import archive, daily, fx, intraday, publish, responses, streams
 from tickerflow.plans.oracles import ORACLE_SQL
 
 QUERIES = {
+    "publish_gap_alerts": publish.publish_gap_alerts,
     "daily_returns": daily.daily_returns,
     "moving_averages": daily.moving_averages,
     "bollinger_bands": daily.bollinger_bands,

@@ -14,7 +14,7 @@ import reference
 from compare import _canon, _close, _sort_key
 from tickerflow.plans.archive import staged_archive
 from tickerflow.sources.tables import read_table
-from tickerflow.streaming import landed, load, rollup
+from tickerflow.streaming import landed, load, rollup, sessions
 
 
 def _split(frame: pd.DataFrame, folder: str, parts: int, seed: int = 7) -> list[str]:
@@ -81,6 +81,23 @@ def test_rollup_resumes_to_batch_result(spark, root, scratch):
         assert _close(a, b), (a, b)
 
 
+def test_session_vwap_resumes_to_batch_result(spark, root, scratch):
+    paths = _topic_files(root, scratch)
+    inbox, out = os.path.join(scratch, "topic"), os.path.join(scratch, "out")
+    _stage(paths, inbox, 1)
+    sessions.run_session_vwap(spark, inbox, out, max_files_per_trigger=1)
+    _stage(paths, inbox, 4)
+    sessions.run_session_vwap(spark, inbox, out, max_files_per_trigger=1)
+    got = {(r.symbol, r.day): r for r in sessions.session_vwap_view(spark, out).collect()}
+    want = reference.vwap_daily(root)
+    last = reference.minute_bars(root).groupby(["symbol", "day"]).t.max()
+    assert len(got) == len(want)
+    for symbol, day, vwap, volume, n_bars in want:
+        row = got[symbol, day]
+        assert (row.volume, row.n_bars, pd.Timestamp(row.last_t)) == (volume, n_bars, last[symbol, day])
+        assert row.vwap == pytest.approx(vwap, rel=1e-9)
+
+
 def test_landed_load_converts_each_file_once(spark, root, scratch):
     frame = pd.read_parquet(os.path.join(root, "landed_files.parquet"))
     # Repeat every notification so that each object is announced in two files.

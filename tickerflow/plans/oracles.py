@@ -549,7 +549,22 @@ SELECT attributes['publisher'] AS publisher,
 FROM topic_messages GROUP BY ALL
 """
 
+# Minutes of each poll's window that a later poll of the symbol was served and this one did not publish.
+PUBLISH_GAP_ALERTS_SQL = """
+WITH polls AS (SELECT *, timezone('America/New_York', polled_at) AS as_of FROM publish_polls),
+served AS (SELECT symbol, polled_at, unnest(served) AS t FROM polls),
+missed AS (
+  SELECT DISTINCT p.poll_id, p.symbol, p.polled_at, s.t
+  FROM polls p JOIN served s ON s.symbol = p.symbol AND s.polled_at > p.polled_at
+   AND s.t > p.as_of - INTERVAL 40 MINUTES AND s.t <= p.as_of
+  WHERE NOT coalesce(list_contains(p.published, s.t), false)
+)
+SELECT poll_id, symbol, polled_at, CAST(count(*) AS INTEGER) AS n_missed, list(t ORDER BY t) AS missed
+FROM missed GROUP BY ALL
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "publish_gap_alerts": PUBLISH_GAP_ALERTS_SQL,
     "daily_returns": DAILY_RETURNS_SQL,
     "moving_averages": MOVING_AVERAGES_SQL,
     "bollinger_bands": BOLLINGER_BANDS_SQL,

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.functions.codec_udfs import encode_record_columns
-from tickerflow.functions.expressions import message_id, wall_clock
+from tickerflow.functions.expressions import message_id, ntz_micros, wall_clock
 from tickerflow.operators.records import INTRADAY_KEYS, reject_reason, split_valid, to_records
 from tickerflow.schemas import EXCHANGE_TZ, RECORD_COLUMNS
 from tickerflow.sources.responses import INTRADAY, response_bars
+from tickerflow.sources.tables import read_table
 
 LOOKBACK_MINUTES = 40
 
@@ -82,6 +83,39 @@ def intraday_batch_publish_job(spark: SparkSession, root: str, as_of=None, symbo
     return publish_messages(spark, root, through_date, as_of, symbols, interval)[0]
 
 
+def publish_gap_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Polls whose published bars miss minutes of their trailing window that the provider
+    served to a later poll of the symbol, with those minutes.
+
+    Served minutes are reduced to the last poll that got them, and packed by symbol and a span
+    as long as the window.  A window reaches into its own span and the one before, so each
+    pack goes to two spans and every poll meets one pack by equality.
+    """
+    polls = read_table(spark, root, "publish_polls").withColumn("_as_of", wall_clock("polled_at", EXCHANGE_TZ))
+    span = lambda t: F.floor(ntz_micros(t) / (LOOKBACK_MINUTES * 60_000_000))
+    served = polls.select("symbol", "polled_at", F.explode("served").alias("t")).where(F.col("t").isNotNull()) \
+        .groupBy("symbol", "t").agg(F.max("polled_at").alias("last_served"))
+    packs = served.select("symbol", F.struct("t", "last_served").alias("bar"),
+                          F.explode(F.array(span(F.col("t")), span(F.col("t")) + 1)).alias("_span")) \
+        .groupBy("symbol", "_span").agg(F.collect_list("bar").alias("_bars"))
+    low = F.col("_as_of") - F.expr(f"INTERVAL {LOOKBACK_MINUTES} MINUTES")
+    due = F.filter("_bars", lambda bar: (bar["t"] > low) & (bar["t"] <= F.col("_as_of"))
+                   & (bar["last_served"] > F.col("polled_at")))
+    published = F.coalesce("published", F.array().cast("array<timestamp_ntz>"))
+    missed = F.array_sort(F.array_except(F.transform(due, lambda bar: bar["t"]), published))
+    return polls.withColumn("_span", span(F.col("_as_of"))).join(packs, ["symbol", "_span"]) \
+        .select("poll_id", "symbol", "polled_at", missed.alias("missed")).where(F.size("missed") > 0) \
+        .select("poll_id", "symbol", "polled_at", F.size("missed").alias("n_missed"), "missed")
+
+
+def check_publish_gaps(spark: SparkSession, root: str) -> None:
+    """Fail when any poll misses minutes that were served later."""
+    rows = publish_gap_alerts(spark, root).orderBy("polled_at", "poll_id").limit(1000).collect()
+    if rows:
+        polls = ", ".join(f"{r.poll_id} ({r.symbol}: {r.n_missed})" for r in rows)
+        raise RuntimeError(f"published bars have gaps in polls {polls}")
+
+
 def append_to_topic(messages: DataFrame, topic_path: str) -> None:
     """Append messages to a topic kept as a folder of Parquet files."""
     messages.write.mode("append").parquet(topic_path)

@@ -17,7 +17,7 @@ from tickerflow.schemas import RECORD_COLUMNS
 from tickerflow.session import new_run_dir
 from tickerflow.sources.tables import read_table, table_path
 from tickerflow.sources.topic import decoded_survivors, valid_records
-from tickerflow.streaming import landed, load, rollup
+from tickerflow.streaming import landed, load, rollup, sessions
 
 DEFAULT_SPEC = "stock"
 
@@ -72,6 +72,13 @@ def streaming_latest_quote(spark: SparkSession, root: str) -> DataFrame:
     return rollup.latest_quote_view(spark, out)
 
 
+def streaming_session_vwap(spark: SparkSession, root: str) -> DataFrame:
+    """Each session's volume-weighted price, kept up to date by the message stream."""
+    out = new_run_dir(spark, "session_vwap")
+    sessions.run_session_vwap(spark, table_path(root, "topic_messages"), out)
+    return sessions.session_vwap_view(spark, out)
+
+
 def landed_file_load_job(spark: SparkSession, root: str) -> DataFrame:
     """Staged Parquet rows produced by converting every landed archive file."""
     out = new_run_dir(spark, "landed")

@@ -78,6 +78,10 @@ TABLES: dict[str, T.StructType] = {
         ("open", D), ("high", D), ("low", D), ("close", D), ("volume", L),
     ),
     "fx_quotes": FX_RECORD,
+    "publish_polls": _struct(
+        ("poll_id", L), ("symbol", S), ("polled_at", T.TimestampType()),
+        ("served", T.ArrayType(T.TimestampNTZType(), True)), ("published", T.ArrayType(T.TimestampNTZType(), True)),
+    ),
 }
 
 # Numbered provider metadata keys, per series kind, in record field order.

@@ -18,6 +18,7 @@ per-symbol maximum over current buckets.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -31,10 +32,8 @@ from tickerflow.sources.tables import read_table_stream
 
 BUCKET_MINUTES = 5
 
-STATE_SCHEMA = (
-    "keys array<string>, publish_times array<timestamp>, payloads array<binary>, "
-    "emitted array<struct<symbol: string, bar_end: timestamp_ntz>>"
-)
+COPIES_SCHEMA = "keys array<string>, publish_times array<timestamp>, payloads array<binary>"
+STATE_SCHEMA = f"{COPIES_SCHEMA}, emitted array<struct<symbol: string, bar_end: timestamp_ntz>>"
 PARTIAL_SCHEMA = (
     "group_symbol string, group_day date, symbol string, bar_end timestamp_ntz, "
     "first_t timestamp_ntz, open double, high double, low double, last_t timestamp_ntz, close double, "
@@ -45,6 +44,37 @@ _COLUMNS = [c.split()[0] for c in PARTIAL_SCHEMA.split(", ")]
 _INDEX = {name: i for i, name in enumerate(avro_codec.RECORD_FIELDS)}
 
 
+def field(record: tuple, name: str):
+    return record[_INDEX[name]]
+
+
+def merged_copies(stored: Iterable[tuple], frames: Iterable[pd.DataFrame]) -> dict[str, tuple]:
+    """The earliest (publish_time, payload) of each id among stored and new copies."""
+    best = {k: (pd.Timestamp(t), bytes(p)) for k, t, p in stored}
+    for frame in frames:
+        for k, t, p in zip(frame["key"], frame["publish_time"], frame["value"]):
+            cand = (pd.Timestamp(t), bytes(p))
+            if k not in best or cand < best[k]:
+                best[k] = cand
+    return best
+
+
+def minute_records(copies: dict[str, tuple]) -> Iterator[tuple]:
+    """(bar time, record, publish_time) of every copy that holds a valid one-minute bar, by id."""
+    for k in sorted(copies):
+        published, payload = copies[k]
+        try:
+            record = avro_codec.decode_record(payload)
+        except avro_codec.DecodeError:
+            continue
+        if field(record, "interval") != "1min":
+            continue
+        text = field(record, "timestamp")
+        t = pd.to_datetime(text, format="ISO8601", errors="coerce") if _is_bar_time(text) else pd.NaT
+        if not pd.isna(t):
+            yield t, record, published
+
+
 def _bucket_state(group_key, frames, state):
     """Merge new copies into the group's earliest-copy state and emit the
     group's current contribution to every record bucket it feeds.
@@ -55,34 +85,14 @@ def _bucket_state(group_key, frames, state):
     bucket it fed before but feeds no longer.
     """
     group_symbol, group_day = group_key
-    best: dict[str, tuple] = {}
-    emitted: set[tuple] = set()
-    if state.exists:
-        keys, times, payloads, previous = state.get
-        for k, t, p in zip(keys, times, payloads):
-            best[k] = (pd.Timestamp(t), bytes(p))
-        emitted = {(e["symbol"], pd.Timestamp(e["bar_end"])) for e in previous}
-    for frame in frames:
-        for k, t, p in zip(frame["key"], frame["publish_time"], frame["value"]):
-            cand = (pd.Timestamp(t), bytes(p))
-            if k not in best or cand < best[k]:
-                best[k] = cand
+    keys, times, payloads, previous = state.get if state.exists else ([], [], [], [])
+    best = merged_copies(zip(keys, times, payloads), frames)
+    emitted = {(e["symbol"], pd.Timestamp(e["bar_end"])) for e in previous}
 
     step = pd.Timedelta(minutes=BUCKET_MINUTES)
     buckets: dict[tuple, list] = {}
-    for k in sorted(best):
-        published, payload = best[k]
-        try:
-            rec = avro_codec.decode_record(payload)
-        except avro_codec.DecodeError:
-            continue
-        if rec[_INDEX["interval"]] != "1min":
-            continue
-        text = rec[_INDEX["timestamp"]]
-        t = pd.to_datetime(text, format="ISO8601", errors="coerce") if _is_bar_time(text) else pd.NaT
-        if pd.isna(t):
-            continue
-        buckets.setdefault((rec[_INDEX["symbol"]], t.ceil(step)), []).append((t, rec, published))
+    for t, rec, published in minute_records(best):
+        buckets.setdefault((field(rec, "symbol"), t.ceil(step)), []).append((t, rec, published))
 
     rows = []
     for (symbol, bar_end), bars in buckets.items():
@@ -119,12 +129,16 @@ def _is_bar_time(text: str) -> bool:
         len(text) == 16 or text[16] == ":")
 
 
-def _paths(out: str) -> dict[str, str]:
-    return {"rollup": os.path.join(out, "rollup"), "checkpoint": os.path.join(out, "checkpoint")}
-
-
 def start_rollup(spark: SparkSession, topic_path: str, out: str, available_now: bool = True,
                  max_files_per_trigger: int | None = None):
+    return start_grouped(spark, topic_path, out, _bucket_state, PARTIAL_SCHEMA, STATE_SCHEMA, "rollup",
+                         available_now, max_files_per_trigger)
+
+
+def start_grouped(spark: SparkSession, topic_path: str, out: str, update: Callable, partial_schema: str,
+                  state_schema: str, log: str, available_now: bool, max_files_per_trigger: int | None):
+    """Run ``update`` over the messages of each id's (symbol, day) with state, and append what
+    it emits to the folder ``log`` under ``out``, by ``batch_id``."""
     messages = read_table_stream(spark, topic_path, "topic_messages", max_files_per_trigger)
     keyed = messages.select(
         F.coalesce(key_symbol("key"), F.col("key")).alias("_symbol"),
@@ -132,17 +146,16 @@ def start_rollup(spark: SparkSession, topic_path: str, out: str, available_now:
         "key", "publish_time", "value",
     )
     rolled = keyed.groupBy("_symbol", "_day").applyInPandasWithState(
-        _bucket_state, PARTIAL_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+        update, partial_schema, state_schema, "update", GroupStateTimeout.NoTimeout
     )
-    paths = _paths(out)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(paths["rollup"]))
+         .partitionBy("batch_id").parquet(os.path.join(out, log)))
 
-    writer = rolled.writeStream.outputMode("update").option("checkpointLocation", paths["checkpoint"]) \
-        .foreachBatch(write)
+    writer = rolled.writeStream.outputMode("update").foreachBatch(write) \
+        .option("checkpointLocation", os.path.join(out, "checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -157,7 +170,7 @@ def run_rollup(spark: SparkSession, topic_path: str, out: str, max_files_per_tri
 def current_buckets(spark: SparkSession, out: str) -> DataFrame:
     """Current bar of every record bucket: each group's latest contribution,
     merged across the groups that feed the bucket."""
-    log = spark.read.parquet(_paths(out)["rollup"])
+    log = spark.read.parquet(os.path.join(out, "rollup"))
     values = [c for c in log.columns if c not in ("group_symbol", "group_day", "symbol", "bar_end", "batch_id")]
     latest = log.groupBy("group_symbol", "group_day", "symbol", "bar_end").agg(
         F.max(F.struct("batch_id", *values)).alias("_r")
