@@ -8,7 +8,7 @@ of the squared misses and are projected to zero or more.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +36,16 @@ def _words(text: Column) -> Column:
     return F.split(F.lower(F.coalesce(text.cast("string"), F.lit(""))), "[^\\p{L}]+")
 
 
+def told_words(text: Column, lexicon: Sequence[str]) -> Column:
+    """How many different words of ``lexicon`` a text has, in any case; only those words leave the text."""
+    if not lexicon:
+        return F.lit(0)
+    begins = sorted({word[0] for word in lexicon})
+    words = "|".join(f"{first}(?:{'|'.join(word[1:] for word in lexicon if word[0] == first)})" for first in begins)
+    found = F.regexp_extract_all(F.coalesce(text.cast("string"), F.lit("")), F.lit(f"(?iu)(?<!\\p{{L}})(?:{words})(?!\\p{{L}})"), F.lit(0))
+    return F.size(F.array_distinct(F.transform(found, F.lower)))
+
+
 def telling_words(docs: DataFrame, domains: DataFrame, size: int = LEXICON, sample: int = SAMPLE) -> list[str]:
     """The words that most set toxic documents apart, by document frequency in a sample of ``sample`` labelled ones."""
     chosen = domains.where("domain <> 'poor'").orderBy(F.xxhash64("labelled"), "labelled").limit(sample)
@@ -43,7 +53,7 @@ def telling_words(docs: DataFrame, domains: DataFrame, size: int = LEXICON, samp
     toxic = F.count_if(F.col("domain") == "toxic")
     totals = chosen.agg(toxic, F.count("*")).first()
     share = (totals[0] + 1) / (totals[1] + 2)
-    words = found.select("domain", F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).where("word <> ''") \
+    words = found.select("domain", F.explode_outer(F.array_distinct(_words(F.col("text")))).alias("word")).where("word <> ''") \
         .groupBy("word").agg(toxic.alias("toxic"), F.count("*").alias("n"))
     surprise = (F.col("toxic") - share * F.col("n")) / F.sqrt(share * (1 - share) * F.col("n"))
     rows = words.where((F.col("toxic") >= 5) & (F.col("toxic") >= 3 * share * F.col("n"))) \
@@ -56,14 +66,14 @@ def domain_posteriors(docs: DataFrame, labels: DataFrame) -> DataFrame:
     domains = domain_of_labels(labels)
     lexicon = telling_words(docs, domains)
     words = F.greatest(F.col("n_words"), F.lit(1)).cast("double")
-    told = computed_once(F.size(F.array_intersect(_words(F.col("row.text")), F.array(*map(F.lit, lexicon)).cast("array<string>"))))
+    told = computed_once(told_words(F.col("row.text"), lexicon))
     features = [F.log1p(F.col("n_words").cast("double")), F.col("word_chars") / words, F.sqrt(F.col("n_marks") / words),
                 F.sqrt(F.col("n_capitals") / words), F.log1p(told.cast("double"))]
     x = [F.col(f"x{i}") for i in range(len(features))]
-    described = with_statistics(docs).select("row", "n_words", *(c.alias(f"x{i}") for i, c in enumerate(features)))
-    slim = stored(described.select("row.doc_id", *x).join(domains, F.col("doc_id") == F.col("labelled")).select("domain", *x),
-                  "domain-examples")
-    log_densities = class_log_densities(x, fit_classes(slim, x, "domain", DOMAINS, FLOORS))
+    described = stored(with_statistics(docs).select("row", "n_words", *(c.alias(f"x{i}") for i, c in enumerate(features))),
+                       "domain-features")
+    examples = described.select("row.doc_id", *x).join(domains, F.col("doc_id") == F.col("labelled")).select("domain", *x)
+    log_densities = class_log_densities(x, fit_classes(examples, x, "domain", DOMAINS, FLOORS))
     scored = described.select("row", "n_words", *(c.alias(f"d_{k}") for k, c in log_densities.items()))
     top = F.greatest(*(F.col(f"d_{k}") for k in DOMAINS))
     total = sum((F.exp(F.col(f"d_{k}") - top) for k in DOMAINS), F.lit(0.0))

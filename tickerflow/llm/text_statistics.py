@@ -12,8 +12,9 @@ CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def count_of(text: Column, characters: str) -> Column:
-    """How many code points of ``text`` are among ``characters``."""
-    return (F.length(text) - F.length(F.translate(text, characters, ""))).cast("long")
+    """How many code points of ``text`` are among ``characters``, which are rare in most texts."""
+    pattern = "[" + "".join(c if c.isalnum() else f"\\{c}" for c in characters) + "]"
+    return F.regexp_count(text, F.lit(pattern)).cast("long")
 
 
 def computed_once(value: Column, kind: str = "long") -> Column:
@@ -41,7 +42,7 @@ def with_statistics(df: DataFrame, text: str = "text") -> DataFrame:
         F.filter(F.split(body, "\n"), lambda line: ~blank(line)).alias("lines"))
     df = df.select(
         "row", "words", F.size("words").cast("long").alias("n_words"),
-        (F.length(body) - count_of(body, SPACES)).cast("long").alias("word_chars"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         count_of(body, SYMBOLS).alias("n_symbols"), count_of(body, MARKS).alias("n_marks"),
         count_of(body, CAPITALS).alias("n_capitals"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
