@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from tickerflow.llm.components import connected_components
+from tickerflow.llm.components import connected_components, joined_components
 from tickerflow.llm.storage import stored
 from tickerflow.llm.wordhash import WHITESPACE, Words, byte_table, hash_words, mix, runs
 
@@ -129,27 +129,45 @@ def _confirmed(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Itera
 
 
 def _links(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of documents that are similar: first by registers, then by full sets."""
+    """The pairs (a, b) of documents that are similar: first by registers, then by full sets.
+
+    Texts are read only where the registers leave a pair.
+    """
     side = lambda name: sketches.select(F.col("doc_id").alias(name), F.col("registers").alias(f"registers_{name}"),
                                         F.col("n_shingles").alias(f"n_{name}"))
     close = stored(pairs.join(side("a"), "a").join(side("b"), "b")
                    .where(_may_be_similar("registers_a", "registers_b", "n_a", "n_b", F.lit(percent))).select("a", "b"),
                    "near-pairs")
+    if close.isEmpty():
+        return close
     involved = close.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     needed = stored(texts.join(involved, "doc_id", "left_semi"), "near-texts")
     text = lambda name: needed.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
-    return close.join(text("a"), "a").join(text("b"), "b").select("a", "b", "text_a", "text_b") \
-        .mapInArrow(lambda batches: _confirmed(batches, n, percent), "a long, b long")
+    return stored(close.join(text("a"), "a").join(text("b"), "b").select("a", "b", "text_a", "text_b")
+                  .mapInArrow(lambda batches: _confirmed(batches, n, percent), "a long, b long"), "near-links")
+
+
+def _unsettled(members: DataFrame, pairs: DataFrame, links: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of buckets in which some document is in another component than the pivot.
+
+    Most documents have a link to their pivot; only the other pairs look up their components.
+    """
+    open_pairs = pairs.join(links, ["a", "b"], "left_anti")
+    for end in ("a", "b"):
+        open_pairs = open_pairs.join(groups.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}")), end, "left")
+    loose = open_pairs.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select(F.col("a").alias("doc_id"), F.col("b").alias("pivot"))
+    members = members.where("n > 2")
+    split = stored(members.join(loose, ["doc_id", "pivot"], "left_semi").select("band").distinct(), "near-split")
+    return members.join(split, "band").select("band", "n", "doc_id", "pivot")
 
 
-def _apart(members: DataFrame, links: DataFrame) -> DataFrame:
-    """The members of buckets that the links so far leave in several components."""
-    placed = connected_components(links)
-    located = members.join(placed, F.col("doc_id") == F.col("node"), "left") \
-        .select("band", "n", "doc_id", "pivot", F.coalesce("component", "doc_id").alias("component"))
-    split = located.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")) \
-        .where("x <> y").select("band")
-    return stored(located.where("n > 2").join(split, "band"), "near-apart")
+def _apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of buckets that the links so far leave in several components, with these."""
+    located = stored(members.join(groups, F.col("doc_id") == F.col("node"), "left")
+                     .select("band", "n", "doc_id", "pivot", F.coalesce("component", "doc_id").alias("component")), "near-located")
+    split = stored(located.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+                   .where("x <> y").select("band"), "near-split")
+    return located.join(split, "band")
 
 
 def _next_pairs(apart: DataFrame, attempt: int) -> DataFrame:
@@ -179,7 +197,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     sketches = stored(texts.mapInArrow(lambda batches: _sketches(batches, shingle_words, percent), _SKETCH),
                       "near-sketches")
     filled = sketches.where("n_shingles > 0 and doc_id is not null")
-    same = filled.groupBy("low", "high", "n_shingles").agg(F.min("doc_id").alias("first_id"))
+    same = stored(filled.groupBy("low", "high", "n_shingles").agg(F.min("doc_id").alias("first_id")), "near-same")
     twins = filled.join(same, ["low", "high", "n_shingles"]).where("doc_id <> first_id") \
         .select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     first = stored(filled.join(same.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
@@ -189,19 +207,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         i, F.substring("registers", i * (2 * BAND) + 1, F.lit(2 * BAND))))
     members = first.select("doc_id", F.explode(F.concat(bands, F.coalesce(
         "least", F.array().cast("array<long>")))).alias("band"))
-    size = members.groupBy("band").agg(F.count("*").alias("n"), F.min("doc_id").alias("pivot")).where("n > 1")
+    # Stored, like ``same``, so that Spark sees its size and can split a large group over several tasks of the join.
+    size = stored(members.groupBy("band").agg(F.count("*").alias("n"), F.min("doc_id").alias("pivot")).where("n > 1"), "near-buckets")
     members = stored(members.join(size, "band"), "near-bands")
-    links = stored(_links(members.where("doc_id <> pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b"))
-                          .distinct(), first, texts, shingle_words, percent), "near-links")
+    pairs = stored(members.where("doc_id <> pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct(), "near-spokes")
+    links = _links(pairs, first, texts, shingle_words, percent)
+    groups = stored(connected_components(links.unionByName(twins)), "near-groups")
+    apart = _unsettled(members, pairs, links, groups)
     attempt, found = 0, True
     while found:
         attempt += 1
-        apart = _apart(members if attempt == 1 else members.where(F.col("n") > SMALL_BUCKET), links)
-        new = stored(_links(_next_pairs(apart, attempt), first, texts, shingle_words, percent), "near-links")
-        found = not new.isEmpty()
-        links = links.unionByName(new)
+        apart = _apart(apart, groups)
+        links = _links(_next_pairs(apart, attempt), first, texts, shingle_words, percent)
+        found = not links.isEmpty()
+        if found:
+            apart, groups = apart.where(F.col("n") > SMALL_BUCKET).drop("component"), joined_components(groups, links)
 
-    groups = connected_components(links.unionByName(twins))
     return sketches.select("doc_id", "n_shingles").join(
         groups.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
