@@ -53,14 +53,15 @@ def fit_usual_documents(statistics: DataFrame) -> DataFrame:
     """The estimate of every language and source, from a table of groups and features x0, x1, ..."""
     x = [F.col(f"x{i}") for i in range(len(FLOORS))]
     keys = ["group_lang", "group_source"]
-    middle = statistics.groupBy(*keys).agg(*(F.percentile_approx(c, F.array(*map(F.lit, (0.25, 0.5, 0.75))), 1000)
-                                             .alias(f"q{i}") for i, c in enumerate(x)))
+    # What is joined to all documents is stored first: Spark then sees how small it is, or splits large groups over tasks.
+    middle = stored(statistics.groupBy(*keys).agg(*(F.percentile_approx(c, F.array(*map(F.lit, (0.25, 0.5, 0.75))), 1000)
+                                                    .alias(f"q{i}") for i, c in enumerate(x))), "usual-middles")
     distance = sum((((c - F.col(f"q{i}")[1]) / ((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.35 + FLOORS[i])) ** 2
                     for i, c in enumerate(x)), F.lit(0.0))
     placed = statistics.join(middle, keys)
     for step in range(STEPS):
         near = stored(placed.select(*keys, *x, distance.alias("distance")), "usual-documents")
-        border = near.groupBy(*keys).agg(F.percentile_approx("distance", CORE, 1000).alias("border"))
+        border = stored(near.groupBy(*keys).agg(F.percentile_approx("distance", CORE, 1000).alias("border")), "usual-borders")
         core = near.join(border, keys).where("distance <= border")
         usual = stored(_fitted(core.groupBy(*keys).agg(*moments(x)), CORE_SPREAD), "usual-estimates")
         placed, distance = statistics.join(usual, keys), squared_distance(x)
