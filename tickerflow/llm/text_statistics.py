@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,7 @@ def with_statistics(df: DataFrame, text: str = "text") -> DataFrame:
     that give up their lowest bits for the window's place in the text.
     """
     body = F.coalesce(F.col(f"row.{text}").cast("string"), F.lit(""))
+    solid = reduce(lambda c, space: F.replace(c, F.lit(space), F.lit("")), SPACES, body)
     blank = lambda c: F.btrim(c, F.lit(SPACES)) == ""
     df = df.select(F.struct("*").alias("row")).select(
         "row", F.when(blank(body), F.array().cast("array<string>"))
@@ -42,7 +45,7 @@ def with_statistics(df: DataFrame, text: str = "text") -> DataFrame:
         F.filter(F.split(body, "\n"), lambda line: ~blank(line)).alias("lines"))
     df = df.select(
         "row", "words", F.size("words").cast("long").alias("n_words"),
-        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        F.length(solid).cast("long").alias("word_chars"),
         count_of(body, SYMBOLS).alias("n_symbols"), count_of(body, MARKS).alias("n_marks"),
         count_of(body, CAPITALS).alias("n_capitals"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
