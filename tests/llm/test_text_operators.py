@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -11,7 +12,7 @@ from tests.llm.conftest import made_up_rows
 from tickerflow.llm.decontamination import benchmark_hits, contamination_report, remove_contaminated
 from tickerflow.llm.language_model import language_model_scores
 from tickerflow.llm.line_dedup import drop_repeated_lines
-from tickerflow.llm.near_duplicates import near_duplicates
+from tickerflow.llm.near_duplicates import _remaining_pairs, near_duplicates
 from tickerflow.llm.quality_rules import STATISTICS, judge_quality, reject_poor_documents
 from tickerflow.llm.repeated_passages import repeated_passages
 
@@ -35,6 +36,36 @@ def test_large_group_of_near_copies_stays_together(spark):
     assert {r.component_id for r in got} == {0}
 
 
+def test_close_pairs_in_a_family_just_below_the_threshold(spark):
+    """Pages of one template, 0.78 similar to each other; the first forty share some words more in twos and reach 0.82."""
+    template = " ".join(f"w{i}" for i in range(204))
+    pair = lambda k: k - k % 2 if k < 40 else k
+    rows = [(k, " ".join([template, *(f"pair{pair(k)}x{i}" for i in range(5)), *(f"own{k}x{i}" for i in range(23))])) for k in range(400)]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 5).collect()
+    assert {r.doc_id: r.component_id for r in got} == {k: pair(k) for k in range(400)}
+
+
+def test_remaining_pairs_connect_what_is_similar(spark):
+    """Variants of one template with few or many words of their own, all taken as still apart."""
+    words, pick = [f"w{i}" for i in range(150)], random.Random(5)
+    rows = [(k, " ".join([*words[:150 - 6 * pick.randrange(3)], *(f"own{k}x{i}" for i in range(pick.choice([0, 5, 12, 18, 25, 40])))]))
+            for k in range(150)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    apart = texts.selectExpr("doc_id", "doc_id as component")
+    near = defaultdict(set)
+    for a, b in _remaining_pairs(apart, texts, 5, 80).collect():
+        near[a].add(b)
+        near[b].add(a)
+    expected = reference.components(rows, 5, 80)
+    for k, smallest in expected.items():
+        reached, ahead = {k}, [k]
+        while ahead:
+            new = near[ahead.pop()] - reached
+            reached |= new
+            ahead += new
+        assert min(reached) == smallest
+
+
 def test_quality_statistics(made_up, clashing):
     expected = Counter((i, *reference.text_counts(t)) for i, t in ROWS)
     for docs in (made_up, clashing):

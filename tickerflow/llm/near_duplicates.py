@@ -9,8 +9,8 @@ Groups of copies are never expanded into pairs.  Documents with equal shingle se
 folded into one before anything is compared, and inside a band's bucket every document is
 compared with one pivot.  Where that leaves the members of a bucket in different components,
 a small bucket compares all of them across components; a large one takes new pivots, again
-and again, until none of them finds a link.  So the work stays in proportion to the buckets'
-sizes, and two documents share about a dozen buckets, each with pivots of its own.
+and again, until they find few links.  What is then still apart in large buckets is
+searched through the shingles themselves, rarest first, which leaves no link out.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ SMALL_SET = 40
 
 #: Up to this size, a bucket's members are compared with each other, beyond it with pivots.
 SMALL_BUCKET = 24
+#: New pivots are taken while they find a link for one in so many of the documents still apart.
+FRUITFUL = 20
 
 _TABLE = byte_table(WHITESPACE)
 _SKETCH = "doc_id long, n_shingles long, low long, high long, registers binary, least array<long>"
@@ -183,6 +185,71 @@ def _next_pairs(apart: DataFrame, attempt: int) -> DataFrame:
     return within.unionByName(spokes).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _full_sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [x.view(np.int64) for x in shingle_sets(hash_words(batch.column("text"), _TABLE), n)]
+        yield pa.record_batch([batch.column("doc_id"), batch.column("component"), pa.array(sets, pa.list_(pa.int64()))],
+                              names=["doc_id", "component", "shingles"])
+
+
+def _described_sets(apart: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """doc_id, component, size, common (the shingles of over SMALL_BUCKET documents), rare (how many others) and lead.
+
+    ``lead`` has the rarest shingles, as many as must include one that any similar set has too,
+    without those that no other document has.
+    """
+    known = apart.select("doc_id", "component").distinct()
+    sets = stored(texts.join(known, "doc_id").select("doc_id", "component", "text").dropDuplicates(["doc_id"])
+                  .mapInArrow(lambda batches: _full_sets(batches, n), "doc_id long, component long, shingles array<long>"), "near-sets")
+    each = sets.select("doc_id", F.explode("shingles").alias("shingle"))
+    holders = stored(each.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1"), "near-holders")
+    shared = each.join(holders, "shingle").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("shared"))
+    common = F.transform(F.filter("shared", lambda s: s.holders > SMALL_BUCKET), lambda s: s.shingle)
+    lead = F.expr(f"slice(shared, 1, int(greatest(0, size * {100 - percent} div 100 + 1 - size + size(shared))))")
+    return stored(sets.select("doc_id", "component", F.size("shingles").alias("size")).join(shared, "doc_id")
+                  .select("doc_id", "component", "size", common.alias("common"), lead.alias("lead"))
+                  .withColumn("rare", F.col("size") - F.size("common")), "near-described")
+
+
+def _remaining_pairs(apart: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """Pairs that connect all similar documents among those that large buckets leave apart.
+
+    Similar sets share a shingle of their leads.  Where it is rare, its few documents are paired.
+    Pairs that share only common shingles are similar by these and the number of rare ones.  So
+    of documents with the same common shingles, the one with the fewest rare ones is similar to
+    each that is similar to any, and stands for them before the others.
+    """
+    sets = _described_sets(apart, texts, n, percent)
+    lead = sets.select("doc_id", "component", F.explode("lead").alias("s")).where(F.col("s.holders") <= SMALL_BUCKET)
+    a = lead.select("s.shingle", F.col("doc_id").alias("a"), F.col("component").alias("of_a"))
+    b = lead.select("s.shingle", F.col("doc_id").alias("b"), F.col("component").alias("of_b"))
+    through_rare = a.join(b, "shingle").where("a < b and of_a <> of_b").select("a", "b")
+
+    alike = sets.where(F.exists("lead", lambda s: s.holders > SMALL_BUCKET)) \
+        .withColumn("part", F.xxhash64("common"))
+    first = stored(alike.groupBy("part").agg(F.min(F.struct("rare", "doc_id", "component")).alias("first")), "near-parts")
+    placed = stored(alike.join(first, "part").withColumn(
+        "close", F.expr(f"100 * size(common) >= {percent} * (size(common) + rare + first.rare)")), "near-placed")
+    own = placed.where("close and component <> first.component").select(F.col("doc_id").alias("a"), F.col("first.doc_id").alias("b"))
+
+    def side(rows: DataFrame, end: str) -> DataFrame:
+        return rows.select(F.explode(F.filter("lead", lambda s: s.holders > SMALL_BUCKET).shingle).alias("shingle"), *(
+            c.alias(f"{name}_{end}") for name, c in {"id": F.col("doc_id"), "of": F.col("component"), "part": F.col("part"), "rare": F.col("rare"),
+                                                     "n": F.size("common"), "least": F.col("first.rare")}.items()))
+
+    is_first = F.col("doc_id") == F.col("first.doc_id")
+    # A document that is not close to the first of its own part can only be so to one with fewer rare shingles.
+    other = side(placed.where(is_first | ~F.col("close")), "a").join(side(placed.where(is_first), "b"), "shingle").where(
+        f"""part_a <> part_b and of_a <> of_b and (rare_b < least_a or rare_a = least_a)
+        and 100 * least(n_a, n_b) >= {percent} * (rare_a + rare_b + greatest(n_a, n_b))""") \
+        .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
+    for end in ("a", "b"):
+        other = other.join(placed.select(F.col("doc_id").alias(end), F.col("common").alias(f"common_{end}"), F.col("size").alias(f"size_{end}")), end)
+    both = F.size(F.array_intersect("common_a", "common_b"))
+    other = other.where(100 * both >= percent * (F.col("size_a") + F.col("size_b") - both)).select("a", "b")
+    return through_rare.unionByName(own).unionByName(other).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents whose sets of word shingles overlap by at least ``percent``.
 
@@ -214,14 +281,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     links = _links(pairs, first, texts, shingle_words, percent)
     groups = stored(connected_components(links.unionByName(twins)), "near-groups")
     apart = _unsettled(members, pairs, links, groups)
-    attempt, found = 0, True
-    while found:
+    attempt, fruitful = 0, True
+    while fruitful:
         attempt += 1
         apart = _apart(apart, groups)
         links = _links(_next_pairs(apart, attempt), first, texts, shingle_words, percent)
-        found = not links.isEmpty()
+        found = links.count()
         if found:
-            apart, groups = apart.where(F.col("n") > SMALL_BUCKET).drop("component"), joined_components(groups, links)
+            groups = joined_components(groups, links)
+        fruitful = FRUITFUL * found > apart.select("doc_id").distinct().count()
+        apart = apart.where(F.col("n") > SMALL_BUCKET).drop("component")
+    apart = _apart(apart, groups)
+    if not apart.isEmpty():
+        links = _links(_remaining_pairs(apart, texts, shingle_words, percent), first, texts, shingle_words, percent)
+        if not links.isEmpty():
+            groups = joined_components(groups, links)
 
     return sketches.select("doc_id", "n_shingles").join(
         groups.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left").select(
