@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.llm import reference
-from tests.llm.conftest import made_up_rows
+from tests.llm.conftest import made_up_rows, sentence
 from tickerflow.llm.decontamination import benchmark_hits, contamination_report, remove_contaminated
 from tickerflow.llm.language_model import language_model_scores
 from tickerflow.llm.line_dedup import drop_repeated_lines
@@ -76,6 +76,15 @@ def test_quality_statistics(made_up, clashing):
     assert reject_poor_documents(clashing).columns == clashing.columns
 
 
+def test_junk_in_a_third_of_a_group_is_rejected(spark):
+    """The junk is made up: long capital words and marks, in texts that pass the plain limits."""
+    rows = [(k, sentence(k, 80 + k % 90), "en", "s0") for k in range(400)]
+    rows += [(k, sentence(k, 200 + k % 90).upper().replace(" ", "|#", 60), "en", "s0") for k in range(400, 600)]
+    got = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).select("row.doc_id", "base_failed", "kept").collect()
+    assert not any(r.base_failed for r in got)
+    assert {r.doc_id for r in got if r.kept} == set(range(400))
+
+
 def test_repeated_lines(made_up, clashing):
     expected = reference.without_repeats(ROWS, 20, 3)
     for docs in (made_up, clashing):

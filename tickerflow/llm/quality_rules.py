@@ -2,7 +2,8 @@
 
 For every language and source, a minimum-covariance-determinant estimate describes its
 usual documents by transformed text statistics: from a start at medians, each step keeps
-the three quarters of the documents nearest to the estimate and fits it to them again.
+the half of the documents nearest to the estimate and fits it to them again, so that junk
+cannot pull it over while most documents of a group are usual ones.
 Documents far from it by Mahalanobis distance are rejected.
 """
 
@@ -17,10 +18,10 @@ from tickerflow.llm.text_statistics import with_statistics
 
 #: Smallest standard deviation taken for each feature, in its own unit.
 FLOORS = (0.3, 0.3, 0.08, 0.1, 0.15)
-CORE = 0.75
+CORE = 0.5
 STEPS = 3
-#: Makes a covariance of the nearest three quarters consistent for Gaussian data in five dimensions.
-CORE_SPREAD = 1.42
+#: Makes a covariance of the nearest half consistent for Gaussian data in five dimensions.
+CORE_SPREAD = 1.91
 #: Documents that stand in for a group's own where it has few, with the moments of its language.
 BORROWED = 50.0
 
