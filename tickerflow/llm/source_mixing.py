@@ -108,9 +108,8 @@ def fit_rates(posteriors: DataFrame, targets: Mapping[str, float] = TARGETS, ste
 def mix_domains(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGETS) -> DataFrame:
     """``row``, n_words, the domain probabilities, rate and copies for every row of ``docs``.
 
-    ``copies`` rounds the rate to a whole number by a hash of the id, so that it is right on
-    average.  Rates within 0.1 of a whole number are rounded to it, and documents that more
-    likely than not are of the domain with the largest target keep one copy at least.
+    ``copies`` rounds the rate up or down by a hash of the id, so that it is right on average
+    for small rates too.
 
     Null and empty texts have no tokens, and a rate like others with their statistics.  Without
     labels all domains look alike, and every document keeps about the same rate.
@@ -119,6 +118,4 @@ def mix_domains(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float]
     slim = stored(table.select("n_words", *(f"p_{k}" for k in DOMAINS)), "domain-posteriors")
     chance = F.pmod(F.xxhash64(F.col("row.doc_id")), F.lit(1_000_000)) / 1_000_000
     rate = fit_rates(slim, targets)
-    least = (F.col(f"p_{max(DOMAINS, key=lambda k: targets[k])}") >= 0.5).cast("int")
-    drawn = F.when(F.abs(F.col("rate") - F.round("rate")) <= 0.1, F.round("rate")).otherwise(F.floor(F.col("rate") + chance))
-    return table.withColumn("rate", rate).withColumn("copies", F.greatest(drawn.cast("int"), least))
+    return table.withColumn("rate", rate).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
