@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from tickerflow.llm.decontamination import contamination_report
 from tickerflow.llm.language_model import language_model_scores
 from tickerflow.llm.line_dedup import drop_repeated_lines
 from tickerflow.llm.near_duplicates import near_duplicates
+from tickerflow.llm.page_text import extract_pages
+from tickerflow.llm.periodic_runs import periodic_runs
 from tickerflow.llm.quality_classifier import score_quality
 from tickerflow.llm.quality_rules import STATISTICS, document_statistics, judge_quality
 from tickerflow.llm.repeated_passages import repeated_passages
@@ -18,6 +21,7 @@ from tickerflow.llm.secrets import find_secrets
 from tickerflow.llm.source_mixing import DOMAINS, mix_domains
 from tickerflow.llm.storage import stored
 from tickerflow.llm.url_filter import judge_urls
+from tickerflow.llm.vector_codes import compress_vectors
 
 #: Longest match wins; a rule covers its host's subdomains.
 URL_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"),
@@ -82,3 +86,33 @@ def passages_shared_by_documents(spark: SparkSession, root: str) -> DataFrame:
 def secrets_in_documents(spark: SparkSession, root: str) -> DataFrame:
     """Where every document holds passwords, keys and tokens."""
     return find_secrets(_table(spark, root, "documents"))
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """The repetitions in every document, the longest one in full, and hashes of all and of the text without them."""
+    found = periodic_runs(docs.select("doc_id", "text"))
+    longest = F.array_min(F.transform("runs", lambda r: F.struct(
+        (-r.length).alias("shorter"), r.start.alias("start"), r.period.alias("period"), r.length.alias("length"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    sha = lambda text: F.sha2(text.cast("binary"), 256)
+    return found.withColumn("longest", longest).select(
+        "row.doc_id", "n_runs", "longest.start", "longest.length", "longest.period",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        sha(F.array_join(lines, "")).alias("runs_sha256"), sha(F.col("collapsed")).alias("collapsed_sha256"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page and its length."""
+    texts = extract_pages(_table(spark, root, "pages").select("page_id", "url", "html"))
+    return texts.select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """A code of eight digits for every vector, its error, the error of all with its label, and the codebooks' hash."""
+    codes, books = compress_vectors(_table(spark, root, "embeddings").select("vec_id", "label", "embedding"))
+    codes = stored(codes.select("row.*", "code", "error"), "vector-codes")
+    by_label = stored(codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), "label-errors")
+    numbers = ",".join(str(x) for book in books for x in book.ravel())
+    return codes.join(by_label, codes.label.eqNullSafe(by_label.of)).select(
+        "vec_id", "code", "error", "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"))
