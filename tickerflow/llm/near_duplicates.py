@@ -10,7 +10,8 @@ folded into one before anything is compared, and inside a band's bucket every do
 compared with one pivot.  Where that leaves the members of a bucket in different components,
 a small bucket compares all of them across components; a large one takes new pivots, again
 and again, until they find few links.  What is then still apart in large buckets is
-searched through the shingles themselves, rarest first, which leaves no link out.
+compared by full shingle sets inside tasks, which leaves no link out and gives only those
+that connect something.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ SMALL_SET = 40
 
 #: Up to this size, a bucket's members are compared with each other, beyond it with pivots.
 SMALL_BUCKET = 24
+#: Shingles in a block of a large bucket whose full sets a task compares.
+BLOCK_SHINGLES = 1 << 20
 #: New pivots are taken while they find a link for one in so many of the documents still apart.
 FRUITFUL = 20
 
@@ -188,66 +191,62 @@ def _next_pairs(apart: DataFrame, attempt: int) -> DataFrame:
 def _full_sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [x.view(np.int64) for x in shingle_sets(hash_words(batch.column("text"), _TABLE), n)]
-        yield pa.record_batch([batch.column("doc_id"), batch.column("component"), pa.array(sets, pa.list_(pa.int64()))],
-                              names=["doc_id", "component", "shingles"])
+        yield pa.record_batch([batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(sets, pa.list_(pa.int64()))],
+                              names=["doc_id", "size", "shingles"])
 
 
-def _described_sets(apart: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """doc_id, component, size, common (the shingles of over SMALL_BUCKET documents), rare (how many others) and lead.
+def spanning_links(table: pa.Table, percent: int) -> pa.Table:
+    """Links that connect the similar sets of a table, at most one fewer than it has rows.
 
-    ``lead`` has the rarest shingles, as many as must include one that any similar set has too,
-    without those that no other document has.
+    What a set shares with all others is counted at once, over the lists of sets that hold its
+    shingles.  Sets of one component aren't compared, nor are those of one block in a table with two.
     """
-    known = apart.select("doc_id", "component").distinct()
-    sets = stored(texts.join(known, "doc_id").select("doc_id", "component", "text").dropDuplicates(["doc_id"])
-                  .mapInArrow(lambda batches: _full_sets(batches, n), "doc_id long, component long, shingles array<long>"), "near-sets")
-    each = sets.select("doc_id", F.explode("shingles").alias("shingle"))
-    holders = stored(each.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1"), "near-holders")
-    shared = each.join(holders, "shingle").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("shared"))
-    common = F.transform(F.filter("shared", lambda s: s.holders > SMALL_BUCKET), lambda s: s.shingle)
-    lead = F.expr(f"slice(shared, 1, int(greatest(0, size * {100 - percent} div 100 + 1 - size + size(shared))))")
-    return stored(sets.select("doc_id", "component", F.size("shingles").alias("size")).join(shared, "doc_id")
-                  .select("doc_id", "component", "size", common.alias("common"), lead.alias("lead"))
-                  .withColumn("rare", F.col("size") - F.size("common")), "near-described")
+    ids, place, block = (table[c].to_numpy().copy() for c in ("doc_id", "component", "block"))
+    sets = table["shingles"].combine_chunks()
+    first = np.concatenate([[0], np.cumsum(sets.value_lengths().to_numpy())]).astype(np.int64)
+    size = np.diff(first)
+    shingle = np.unique(sets.flatten().to_numpy(), return_inverse=True)[1]
+    holders = np.repeat(np.arange(len(ids)), size)[np.argsort(shingle, kind="stable")]
+    begin = np.concatenate([[0], np.cumsum(np.bincount(shingle))]).astype(np.int64)
+    two_blocks = len(np.unique(block)) > 1
+    a, b = [], []
+    for i in range(len(ids)):
+        own = shingle[first[i]:first[i + 1]]
+        own = own[begin[own + 1] - begin[own] > 1]  # others hold them too
+        if not len(own):
+            continue
+        common = np.bincount(np.concatenate([holders[begin[s]:begin[s + 1]] for s in own]), minlength=len(ids))
+        near = (100 * common >= percent * (size + size[i] - common)) & (place != place[i])
+        if two_blocks:
+            near &= block != block[i]
+        while near.any():
+            j = near.argmax()
+            a.append(ids[i])
+            b.append(ids[j])
+            place[place == place[j]] = place[i]
+            near &= place != place[i]
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
 def _remaining_pairs(apart: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """Pairs that connect all similar documents among those that large buckets leave apart.
+    """Links that connect all similar documents of each bucket; without a column ``band``, all are in one.
 
-    Similar sets share a shingle of their leads.  Where it is rare, its few documents are paired.
-    Pairs that share only common shingles are similar by these and the number of rare ones.  So
-    of documents with the same common shingles, the one with the fewest rare ones is similar to
-    each that is similar to any, and stands for them before the others.
+    Full sets are compared inside tasks, and a bucket gives no more links than it has documents.
+    One that is too large for a task is split into blocks, and each two of them meet in a task.
     """
-    sets = _described_sets(apart, texts, n, percent)
-    lead = sets.select("doc_id", "component", F.explode("lead").alias("s")).where(F.col("s.holders") <= SMALL_BUCKET)
-    a = lead.select("s.shingle", F.col("doc_id").alias("a"), F.col("component").alias("of_a"))
-    b = lead.select("s.shingle", F.col("doc_id").alias("b"), F.col("component").alias("of_b"))
-    through_rare = a.join(b, "shingle").where("a < b and of_a <> of_b").select("a", "b")
-
-    alike = sets.where(F.exists("lead", lambda s: s.holders > SMALL_BUCKET)) \
-        .withColumn("part", F.xxhash64("common"))
-    first = stored(alike.groupBy("part").agg(F.min(F.struct("rare", "doc_id", "component")).alias("first")), "near-parts")
-    placed = stored(alike.join(first, "part").withColumn(
-        "close", F.expr(f"100 * size(common) >= {percent} * (size(common) + rare + first.rare)")), "near-placed")
-    own = placed.where("close and component <> first.component").select(F.col("doc_id").alias("a"), F.col("first.doc_id").alias("b"))
-
-    def side(rows: DataFrame, end: str) -> DataFrame:
-        return rows.select(F.explode(F.filter("lead", lambda s: s.holders > SMALL_BUCKET).shingle).alias("shingle"), *(
-            c.alias(f"{name}_{end}") for name, c in {"id": F.col("doc_id"), "of": F.col("component"), "part": F.col("part"), "rare": F.col("rare"),
-                                                     "n": F.size("common"), "least": F.col("first.rare")}.items()))
-
-    is_first = F.col("doc_id") == F.col("first.doc_id")
-    # A document that is not close to the first of its own part can only be so to one with fewer rare shingles.
-    other = side(placed.where(is_first | ~F.col("close")), "a").join(side(placed.where(is_first), "b"), "shingle").where(
-        f"""part_a <> part_b and of_a <> of_b and (rare_b < least_a or rare_a = least_a)
-        and 100 * least(n_a, n_b) >= {percent} * (rare_a + rare_b + greatest(n_a, n_b))""") \
-        .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
-    for end in ("a", "b"):
-        other = other.join(placed.select(F.col("doc_id").alias(end), F.col("common").alias(f"common_{end}"), F.col("size").alias(f"size_{end}")), end)
-    both = F.size(F.array_intersect("common_a", "common_b"))
-    other = other.where(100 * both >= percent * (F.col("size_a") + F.col("size_b") - both)).select("a", "b")
-    return through_rare.unionByName(own).unionByName(other).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    band = F.col("band") if "band" in apart.columns else F.lit(0).cast("long")
+    apart = apart.select(band.alias("band"), "doc_id", "component").distinct()
+    sets = stored(texts.join(apart.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text").dropDuplicates(["doc_id"])
+                  .mapInArrow(lambda batches: _full_sets(batches, n), "doc_id long, size long, shingles array<long>"), "near-sets")
+    sized = apart.join(sets.select("doc_id", "size"), "doc_id")
+    blocks = stored(sized.groupBy("band").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks")), "near-blocks")
+    placed = apart.join(blocks, "band").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    whole = placed.where("blocks = 1").withColumn("other", F.lit(0).cast("long"))
+    split = placed.where("blocks > 1").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    meeting = whole.unionByName(split).select(
+        "band", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "block", "doc_id", "component")
+    return meeting.join(sets.drop("size"), "doc_id").groupBy("band", "x", "y").applyInArrow(
+        lambda table: spanning_links(table, percent), "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -293,7 +292,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         apart = apart.where(F.col("n") > SMALL_BUCKET).drop("component")
     apart = _apart(apart, groups)
     if not apart.isEmpty():
-        links = _links(_remaining_pairs(apart, texts, shingle_words, percent), first, texts, shingle_words, percent)
+        links = stored(_remaining_pairs(apart, texts, shingle_words, percent), "near-links")
         if not links.isEmpty():
             groups = joined_components(groups, links)
 
