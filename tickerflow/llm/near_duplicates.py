@@ -7,10 +7,8 @@ the Jaccard similarity thins them, and the full shingle sets decide.
 
 Groups of copies are never expanded into pairs.  Documents with equal shingle sets are
 folded into one before anything is compared, and inside a band's bucket every document is
-compared with one pivot.  Where that leaves the members of a bucket in different components,
-a small bucket compares all of them across components; a large one takes new pivots, again
-and again, until they find few links.  What is then still apart in large buckets is
-compared by full shingle sets inside tasks, which leaves no link out and gives only those
+compared with one pivot.  Buckets whose members that leaves in different components are
+compared by full shingle sets inside tasks.  This leaves no link out, and gives only those
 that connect something.
 """
 
@@ -35,12 +33,8 @@ BAND = 4
 #: Sets up to this size also share candidates by their smallest hashes, which finds every link.
 SMALL_SET = 40
 
-#: Up to this size, a bucket's members are compared with each other, beyond it with pivots.
-SMALL_BUCKET = 24
 #: Shingles in a block of a large bucket whose full sets a task compares.
 BLOCK_SHINGLES = 1 << 20
-#: New pivots are taken while they find a link for one in so many of the documents still apart.
-FRUITFUL = 20
 
 _TABLE = byte_table(WHITESPACE)
 _SKETCH = "doc_id long, n_shingles long, low long, high long, registers binary, least array<long>"
@@ -175,19 +169,6 @@ def _apart(members: DataFrame, groups: DataFrame) -> DataFrame:
     return located.join(split, "band")
 
 
-def _next_pairs(apart: DataFrame, attempt: int) -> DataFrame:
-    """Pairs from different components: all of a small bucket, those with a new pivot in a large one."""
-    rest = apart.where((F.col("n") <= SMALL_BUCKET) & (F.col("doc_id") != F.col("pivot"))) \
-        .select("band", F.col("doc_id").alias("a"), "component")
-    other = rest.select("band", F.col("a").alias("b"), F.col("component").alias("other"))
-    within = rest.join(other, "band").where("a < b and component <> other").select("a", "b")
-    large = apart.where(F.col("n") > SMALL_BUCKET)
-    pivots = large.groupBy("band").agg(F.min_by(F.struct(F.col("doc_id").alias("b"), F.col("component").alias("other")),
-                                                F.xxhash64("doc_id", "band", F.lit(attempt))).alias("p"))
-    spokes = large.join(pivots, "band").where("component <> p.other").select(F.col("doc_id").alias("a"), "p.b")
-    return within.unionByName(spokes).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
 def _full_sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [x.view(np.int64) for x in shingle_sets(hash_words(batch.column("text"), _TABLE), n)]
@@ -280,16 +261,6 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     links = _links(pairs, first, texts, shingle_words, percent)
     groups = stored(connected_components(links.unionByName(twins)), "near-groups")
     apart = _unsettled(members, pairs, links, groups)
-    attempt, fruitful = 0, True
-    while fruitful:
-        attempt += 1
-        apart = _apart(apart, groups)
-        links = _links(_next_pairs(apart, attempt), first, texts, shingle_words, percent)
-        found = links.count()
-        if found:
-            groups = joined_components(groups, links)
-        fruitful = FRUITFUL * found > apart.select("doc_id").distinct().count()
-        apart = apart.where(F.col("n") > SMALL_BUCKET).drop("component")
     apart = _apart(apart, groups)
     if not apart.isEmpty():
         links = stored(_remaining_pairs(apart, texts, shingle_words, percent), "near-links")
