@@ -1,7 +1,7 @@
 """Plain-Python statements of the topic queries, used as brute-force checks.
 
 Everything here runs on one machine with pandas and exists only for tests:
-it decodes every message with the codec, deduplicates with a sort, and
+it decodes every message byte by byte, deduplicates with a sort, and
 computes each result row by row.
 """
 
@@ -12,7 +12,8 @@ import os
 
 import pandas as pd
 
-from tickerflow.functions.avro_codec import RECORD_FIELDS, DecodeError, decode_record
+from row_codec import read_payload
+from tickerflow.functions.avro_codec import RECORD_FIELDS
 
 
 def messages(root: str) -> pd.DataFrame:
@@ -31,12 +32,8 @@ def survivors(root: str) -> pd.DataFrame:
 def decode_frame(frame: pd.DataFrame) -> pd.DataFrame:
     rows = []
     for rec in frame.itertuples(index=False):
-        try:
-            values = decode_record(rec.value)
-            reason = None
-        except DecodeError as exc:
-            values = (None,) * len(RECORD_FIELDS)
-            reason = str(exc)
+        values, reason = read_payload(rec.value)
+        values = values or (None,) * len(RECORD_FIELDS)
         rows.append((rec.key, rec.publish_time, rec.value, reason) + tuple(values))
     return pd.DataFrame(rows, columns=["key", "publish_time", "value", "reason", *RECORD_FIELDS])
 

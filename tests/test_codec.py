@@ -6,7 +6,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tickerflow.functions.avro_codec import RECORD_FIELDS, DecodeError, decode_record, encode_record
+from row_codec import read_payload
+from tickerflow.functions.avro_codec import RECORD_FIELDS, DecodeError, decode_batch, decode_record, encode_record
 
 # The documented single test record: every text field "TEST", prices 1.0,
 # volume 100; with and without an interval.
@@ -66,3 +67,17 @@ def test_decode_never_crashes(payload):
         return
     assert len(values) == len(RECORD_FIELDS)
     assert encode_record(values) == payload
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.tuples(st.none() | text, number, st.integers(0, 90), st.integers(0, 255)), max_size=12), st.lists(st.binary(max_size=60), max_size=5))
+def test_columns_decode_like_single_payloads(damaged, noise):
+    """Whole batches with payloads cut short or with one byte changed, which are made up, against a byte-by-byte reader."""
+    payloads = [b"", None, bytes.fromhex(GOLDEN_HEX), b"\xff" * 12, b"\x80" * 9 + b"\x01", b"\xfe" + b"\xff" * 8 + b"\x01" + b"x" * 50, *noise]
+    for k, (interval, price, place, byte) in enumerate(damaged):
+        payload = bytearray(encode_record(GOLDEN[:3] + (interval,) + GOLDEN[4:7] + (price,) + GOLDEN[8:]))
+        payload[place % len(payload)] = byte
+        payloads.append(bytes(payload[:len(payload) - place]) if k % 3 == 0 else bytes(payload))
+    rows, reasons = decode_batch(payloads)
+    for payload, row, reason in zip(payloads, rows, reasons):
+        assert repr((row, reason)) == repr(read_payload(payload or b""))

@@ -1,17 +1,17 @@
-"""Arrow-batched pandas UDFs around the stock-record codec.
+"""Arrow UDFs around the stock-record codec.
 
 Decoding is the one step of the stream that needs Python: without the
 spark-avro module Spark has no built-in reader for bare Avro datums.  The
-UDFs see whole Arrow batches, so the per-row cost is the codec loop only.
+UDFs get whole Arrow columns and hand them to the columnar codec as they are.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 from tickerflow.functions import avro_codec
 
@@ -25,23 +25,14 @@ DECODED = T.StructType(
 )
 
 
-@pandas_udf(DECODED)
-def _decode_payloads(values: pd.Series) -> pd.DataFrame:
-    rows, reasons = avro_codec.decode_batch(values.tolist())
-    columns = {"reason": reasons}
-    for i, name in enumerate(avro_codec.RECORD_FIELDS):
-        columns[name] = [None if row is None else row[i] for row in rows]
-    frame = pd.DataFrame(columns)
-    for name in avro_codec.PRICE_FIELDS:
-        frame[name] = frame[name].astype("float64")
-    frame["volume"] = frame["volume"].astype("Int64")
-    return frame[[f.name for f in DECODED.fields]]
+@arrow_udf(DECODED)
+def _decode_payloads(values: pa.Array) -> pa.Array:
+    return avro_codec.decode_payloads(values)
 
 
-@pandas_udf(T.BinaryType())
-def _encode_records(frame: pd.DataFrame) -> pd.Series:
-    out = [avro_codec.encode_record(row) for row in frame.itertuples(index=False, name=None)]
-    return pd.Series(out, dtype=object)
+@arrow_udf(T.BinaryType())
+def _encode_records(*columns: pa.Array) -> pa.Array:
+    return avro_codec.encode_records(list(columns))
 
 
 # Declared non-deterministic only so that the optimizer evaluates it once: a
@@ -61,7 +52,7 @@ def encode_record_columns(*columns: Column) -> Column:
 
     Callers validate first: every column but ``interval`` must be non-null.
     """
-    return _encode_records(F.struct(*columns))
+    return _encode_records(*[F.col(c) if isinstance(c, str) else c for c in columns])
 
 
 __all__ = ["DECODED", "decode_payload", "encode_record_columns"]

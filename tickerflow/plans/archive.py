@@ -119,7 +119,22 @@ def object_symbol(name: F.Column) -> F.Column:
 
 def object_run_date(name: F.Column) -> F.Column:
     """Run date of an archive object: the date in its second path segment."""
-    return parse_date(F.element_at(F.split(name, "/"), 2))
+    return parse_date(F.get(F.split(name, "/"), F.lit(1)))
+
+
+def finished_objects(notifications: DataFrame) -> DataFrame:
+    """``file_name`` (``<bucket>/<name>``) of every finished archive object, each once."""
+    return finalized_avro_objects(notifications).select(F.concat_ws("/", "bucket", "name").alias("file_name"))
+
+
+def staged_columns() -> list[F.Column]:
+    """Columns of staged rows, from archive records with their ``file_name``."""
+    name = F.regexp_extract("file_name", "^[^/]*/(.*)$", 1)
+    return [
+        object_run_date(name).alias("run_date"), object_symbol(name).alias("symbol"), F.col("file_name"),
+        *[F.col(f"metadata.{c}").alias("record_symbol" if c == "symbol" else c) for c in METADATA_FIELDS],
+        *[F.col(c) for c in ("timestamp", "open", "high", "low", "close", "volume")],
+    ]
 
 
 def finalized_avro_objects(notifications: DataFrame) -> DataFrame:
@@ -150,17 +165,8 @@ def landed_file_manifest(spark: SparkSession, root: str, staging_root: str = "st
 def staged_rows(objects: DataFrame, records: DataFrame) -> DataFrame:
     """Archive records of finished objects, flattened, with the object's run
     date and symbol.  Repeats are kept: each file converts unchanged."""
-    files = objects.select(
-        F.concat_ws("/", "bucket", "name").alias("file_name"),
-        object_run_date(F.col("name")).alias("run_date"),
-        object_symbol(F.col("name")).alias("symbol"),
-    )
-    joined = records.join(files, "file_name")
-    return joined.select(
-        "run_date", "symbol", "file_name",
-        *[F.col(f"metadata.{c}").alias("record_symbol" if c == "symbol" else c) for c in METADATA_FIELDS],
-        "timestamp", "open", "high", "low", "close", "volume",
-    )
+    files = objects.select(F.concat_ws("/", "bucket", "name").alias("file_name"))
+    return records.join(files, "file_name").select(*staged_columns())
 
 
 def staged_archive(spark: SparkSession, root: str) -> DataFrame:

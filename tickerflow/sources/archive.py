@@ -23,7 +23,7 @@ PRICE_VOLUME = ("open", "high", "low", "close", "volume")
 def archive_run_date(file_name: F.Column | str) -> F.Column:
     """Run date of an archive file ``<bucket>/stock/<run_date>/<file>``."""
     c = F.col(file_name) if isinstance(file_name, str) else file_name
-    return parse_date(F.element_at(F.split(c, "/"), 3))
+    return parse_date(F.get(F.split(c, "/"), F.lit(2)))
 
 
 def snapshots(records: DataFrame) -> DataFrame:

@@ -1,26 +1,29 @@
 """Incremental conversion of landed archive files to staged Parquet.
 
-Storage notifications are read as a stream.  Finalized ``.avro`` objects are
-deduplicated by (bucket, name) in the state store, so a repeated
-notification converts nothing twice, and joined with the records of the
-archive files.  The Parquet file sink commits each micro-batch with the
-checkpoint, so rerunning or restarting adds no rows and loses none.
-
-Here the archive's records are given as a table keyed by ``file_name``; in a
-deployment where the objects are read directly, ``records`` is
-``spark.read.format(AVRO).load(...)`` with ``_metadata.file_path``.
+Storage notifications are read as a stream.  Each micro-batch reads just the
+objects it names, by path, so its cost grows with the new files and not with
+the archive.  A ledger lists the converted objects:
+
+    notifications -> finished .avro objects -> without those in the ledger
+        -> read by path -> staged/ (run_date, symbol, batch_id) -> ledger/
+
+Both tables are overwritten by ``batch_id``, the ledger last, and readers take
+only rows that it lists.  A batch that stopped half-way is therefore invisible,
+and its repetition replaces what it left.
 """
 
 from __future__ import annotations
 
 import os
+import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickerflow.plans.archive import object_run_date, object_symbol
-from tickerflow.schemas import METADATA_FIELDS
+from tickerflow.plans.archive import AVRO, finished_objects, object_run_date, object_symbol, staged_columns
+from tickerflow.schemas import METADATA_FIELDS, STOCK_RECORD
 from tickerflow.sources.tables import read_table_stream
 
 STAGED_SCHEMA = T.StructType(
@@ -29,53 +32,130 @@ STAGED_SCHEMA = T.StructType(
     + [T.StructField("timestamp", T.StringType())]
     + [T.StructField(c, T.DoubleType()) for c in ("open", "high", "low", "close")]
     + [T.StructField("volume", T.LongType())]
-    + [T.StructField("run_date", T.DateType()), T.StructField("symbol", T.StringType())]
+    + [T.StructField("run_date", T.DateType()), T.StructField("symbol", T.StringType()),
+       T.StructField("batch_id", T.LongType())]
 )
+LEDGER_SCHEMA = "file_name string, found boolean, batch_id long"
 
 
 def _paths(out: str) -> dict[str, str]:
-    return {"staged": os.path.join(out, "staged"), "checkpoint": os.path.join(out, "checkpoint")}
+    return {name: os.path.join(out, name) for name in ("staged", "ledger", "checkpoint")}
 
 
-def start_landed_load(spark: SparkSession, notifications_path: str, records: DataFrame, out: str,
-                      available_now: bool = True, max_files_per_trigger: int | None = None):
-    events = read_table_stream(spark, notifications_path, "landed_files", max_files_per_trigger)
-    finished = (
-        events.where((F.col("event_type") == "OBJECT_FINALIZE") & F.col("name").endswith(".avro"))
-        .select("bucket", "name")
-        .dropDuplicates(["bucket", "name"])
-    )
-    files = finished.select(
-        F.concat_ws("/", "bucket", "name").alias("file_name"),
-        object_run_date(F.col("name")).alias("run_date"),
-        object_symbol(F.col("name")).alias("symbol"),
-    )
-    staged = files.join(records, "file_name").select(
-        "run_date", "symbol", "file_name",
-        *[F.col(f"metadata.{c}").alias("record_symbol" if c == "symbol" else c) for c in METADATA_FIELDS],
-        "timestamp", "open", "high", "low", "close", "volume",
+def _existing(spark: SparkSession, root: str, names: list[str]) -> list[str]:
+    """The objects that are still there, by one listing of each folder."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    present = set()
+    for folder in {name.rpartition("/")[0] for name in names}:
+        path = hadoop.Path(f"{root}/{folder}")
+        files = path.getFileSystem(conf)
+        if files.exists(path):
+            present.update(f"{folder}/{status.getPath().getName()}" for status in files.listStatus(path))
+    return [name for name in names if name in present]
+
+
+def read_avro_objects(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
+    """Records of the Avro objects ``names`` below ``root``, with their ``file_name``.
+
+    No other file is listed or read.  Objects deleted since give no rows.
+    """
+    root = root.rstrip("/")
+    there = _existing(spark, root, names)
+    if not there:
+        return spark.createDataFrame([], T.StructType([T.StructField("file_name", T.StringType()), *STOCK_RECORD]))
+    escaped = [re.sub(r"([\[\]{}*?\\])", r"\\\1", f"{root}/{name}") for name in there]
+    rows = spark.read.format(AVRO).schema(STOCK_RECORD).load(escaped)
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    # The reported path may write the scheme in another way than ``root`` does.
+    below = re.sub(r"^[a-z][a-z0-9+.-]*:/+", "/", root, flags=re.I)
+    return rows.select(F.substring_index(path, below + "/", -1).alias("file_name"), *STOCK_RECORD.names)
+
+
+def select_table_objects(spark: SparkSession, records: DataFrame, names: list[str]) -> DataFrame:
+    """Records of the objects ``names`` from a table keyed by ``file_name``.
+
+    The range of names reaches the scan, which skips files and row groups outside it.
+    """
+    wanted = spark.createDataFrame([(name,) for name in names], "file_name string")
+    return records.where(F.col("file_name").between(min(names), max(names))).join(F.broadcast(wanted), "file_name")
+
+
+def read_ledger(spark: SparkSession, out: str) -> DataFrame:
+    """Every object that a micro-batch handled, and whether it was still there."""
+    try:
+        return spark.read.schema(LEDGER_SCHEMA).parquet(_paths(out)["ledger"])
+    except AnalysisException:  # nothing converted yet
+        return spark.createDataFrame([], LEDGER_SCHEMA)
+
+
+def _replace_batch(rows: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
+    (
+        rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "snappy")
+        .partitionBy(*partitions, "batch_id").parquet(path)
     )
+
+
+def make_batch_converter(archive: DataFrame | str, out: str):
+    """The ``foreachBatch`` function that converts what a micro-batch of notifications names."""
     paths = _paths(out)
+
+    def convert(notifications: DataFrame, batch_id: int) -> None:
+        spark = notifications.sparkSession
+        done = read_ledger(spark, out).where(F.col("found") & (F.col("batch_id") != batch_id))
+        named = finished_objects(notifications).join(done, "file_name", "left_anti")
+        # One name for each new object of this batch, which also bounds what Spark has to list.
+        names = sorted(r.file_name for r in named.collect())
+        if not names:
+            return
+        if isinstance(archive, str):
+            records = read_avro_objects(spark, archive, names)
+            found = set(_existing(spark, archive.rstrip("/"), names))
+        else:
+            records = select_table_objects(spark, archive, names)
+            found = set(names)
+        _replace_batch(records.select(*staged_columns()), paths["staged"], batch_id, "run_date", "symbol")
+        entries = spark.createDataFrame([(name, name in found) for name in names], "file_name string, found boolean")
+        _replace_batch(entries.coalesce(1), paths["ledger"], batch_id)
+
+    return convert
+
+
+def start_landed_load(spark: SparkSession, notifications_path: str, archive: DataFrame | str, out: str,
+                      available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Start converting landed objects; returns the StreamingQuery.
+
+    ``archive`` is the folder that holds the Avro objects as ``<bucket>/<name>``,
+    or their records as a table keyed by ``file_name``.  ``out`` holds the staged
+    rows, the ledger and the checkpoint, which belong together.
+    """
+    events = read_table_stream(spark, notifications_path, "landed_files", max_files_per_trigger)
     writer = (
-        staged.writeStream.format("parquet").option("compression", "snappy")
-        .option("checkpointLocation", paths["checkpoint"])
-        .partitionBy("run_date", "symbol").outputMode("append")
+        events.writeStream.option("checkpointLocation", _paths(out)["checkpoint"])
+        .foreachBatch(make_batch_converter(archive, out))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(paths["staged"])
+    return writer.start()
 
 
-def run_landed_load(spark: SparkSession, notifications_path: str, records: DataFrame, out: str,
+def run_landed_load(spark: SparkSession, notifications_path: str, archive: DataFrame | str, out: str,
                     max_files_per_trigger: int | None = None) -> None:
-    query = start_landed_load(spark, notifications_path, records, out, True, max_files_per_trigger)
+    """Convert everything announced so far and stop."""
+    query = start_landed_load(spark, notifications_path, archive, out, True, max_files_per_trigger)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
 def staged_view(spark: SparkSession, out: str) -> DataFrame:
-    """Staged rows read back, columns in record order."""
-    df = spark.read.schema(STAGED_SCHEMA).parquet(_paths(out)["staged"])
-    return df.select("run_date", "symbol", "file_name",
-                     *[("record_symbol" if f == "symbol" else f) for f in METADATA_FIELDS],
-                     "timestamp", "open", "high", "low", "close", "volume")
+    """Staged rows of converted objects, columns in record order."""
+    try:
+        rows = spark.read.schema(STAGED_SCHEMA).parquet(_paths(out)["staged"])
+    except AnalysisException:  # nothing staged yet
+        rows = spark.createDataFrame([], STAGED_SCHEMA)
+    listed = read_ledger(spark, out).where("found").select("file_name", "batch_id")
+    return rows.join(listed, ["file_name", "batch_id"], "left_semi").select(
+        "run_date", F.coalesce("symbol", F.lit("")).alias("symbol"), "file_name",
+        *[("record_symbol" if f == "symbol" else f) for f in METADATA_FIELDS],
+        "timestamp", "open", "high", "low", "close", "volume")

@@ -61,13 +61,11 @@ def merged_copies(stored: Iterable[tuple], frames: Iterable[pd.DataFrame]) -> di
 
 def minute_records(copies: dict[str, tuple]) -> Iterator[tuple]:
     """(bar time, record, publish_time) of every copy that holds a valid one-minute bar, by id."""
-    for k in sorted(copies):
-        published, payload = copies[k]
-        try:
-            record = avro_codec.decode_record(payload)
-        except avro_codec.DecodeError:
-            continue
-        if field(record, "interval") != "1min":
+    keys = sorted(copies)
+    records, _ = avro_codec.decode_batch([copies[k][1] for k in keys])
+    for k, record in zip(keys, records):
+        published = copies[k][0]
+        if record is None or field(record, "interval") != "1min":
             continue
         text = field(record, "timestamp")
         t = pd.to_datetime(text, format="ISO8601", errors="coerce") if _is_bar_time(text) else pd.NaT
