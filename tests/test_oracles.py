@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck
-from tickerflow.plans import archive, daily, fx, intraday, publish, responses, streams
+from tickerflow.plans import archive, daily, fx, history, intraday, publish, responses, streams
 from tickerflow.plans.oracles import ORACLE_SQL
 
 QUERIES = {
@@ -25,6 +25,7 @@ QUERIES = {
     "latest_archive_snapshot": daily.latest_archive_snapshot,
     "archive_revisions": daily.archive_revisions,
     "bar_history_merge": archive.bar_history_merge,
+    "bar_version_history_job": history.bar_version_history_job,
     "weekly_bars": daily.weekly_bars,
     "fx_cross_rates": fx.fx_cross_rates,
     "fx_triangulation_check": fx.fx_triangulation_check,

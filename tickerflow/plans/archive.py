@@ -1,14 +1,17 @@
 """Daily archive jobs: stored responses to archived snapshots, landed files
 to staged Parquet, completeness checks, history merges and Avro JSON.
 
-Archives are written partitioned by (run_date, symbol) with dynamic
-partition overwrite, so rerunning a run date replaces exactly its own
-partitions.  One job covers all symbols; symbols are data, not job
-parameters.
+Archives are written partitioned by (run_date, symbol).  Each run of the daily
+archive writes to a folder of its own, and a manifest names the folder that
+holds each run date.  So a rerun replaces its run dates as a whole, and readers
+see a run complete or not at all.  One job covers all symbols; symbols are data,
+not job parameters.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +22,12 @@ from tickerflow.schemas import (
     EXCHANGE_TZ,
     FX_METADATA_FIELDS,
     METADATA_FIELDS,
+    PRICE_FIELDS,
     RECORD_COLUMNS,
 )
-from tickerflow.sources.archive import latest_copy_per_bar, snapshots
+from tickerflow.session import new_run_dir
+from tickerflow.sources.archive import snapshots
+from tickerflow.sources.manifest import publish_manifest, read_manifest
 from tickerflow.sources.responses import DAILY, explode_bars, successful_responses
 from tickerflow.sources.tables import read_table
 
@@ -79,28 +85,61 @@ def daily_archive_job(spark: SparkSession, root: str, run_dates=None, symbols=No
     return daily_archive_records(spark, root, run_dates, symbols)[0]
 
 
-def write_archive(records: DataFrame, path: str, fmt: str = AVRO) -> None:
-    """Write records partitioned by (run_date, symbol), replacing only the
-    partitions present.  One shuffle by the partition columns gives one file
-    per partition."""
+def write_snapshots(rows: DataFrame, path: str, run_dates: list[str], fmt: str) -> None:
+    """Make ``rows`` all that the table at ``path`` has for ``run_dates``.
+
+    What the table had for them before is no longer read, also of symbols that
+    ``rows`` lacks.  Its files stay until the platform expires them.
+    """
+    spark = rows.sparkSession
+    number, known = read_manifest(spark, f"{path}/_manifest")
+    run = uuid.uuid4().hex
+    # One shuffle by the partition columns gives one file per partition.
     (
-        records.repartition("run_date", "symbol")
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date", "symbol").format(fmt).save(path)
+        rows.repartition("run_date", "symbol").write.partitionBy("run_date", "symbol")
+        .format(fmt).save(f"{path}/run={run}")
     )
+    publish_manifest(spark, f"{path}/_manifest", number + 1, {**known, **dict.fromkeys(run_dates, run)})
+
+
+def read_snapshots(spark: SparkSession, path: str, schema: str, run_dates=None, fmt: str = AVRO) -> DataFrame:
+    """Current rows of the given run dates, or of all; other folders aren't listed."""
+    known = read_manifest(spark, f"{path}/_manifest")[1]
+    wanted = {d: run for d, run in known.items() if run_dates is None or d in {str(x) for x in run_dates}}
+    if not wanted:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.format(fmt).schema(f"{schema}, run string").option("basePath", path).load(
+        [f"{path}/run={run}" for run in sorted(set(wanted.values()))])
+    current = F.concat_ws("/", "run", F.col("run_date").cast("string")).isin([f"{run}/{d}" for d, run in wanted.items()])
+    return rows.where(current).drop("run")
+
 
+_ARCHIVE_SCHEMA = ", ".join(
+    f"`{c}` {'date' if c == 'run_date' else 'bigint' if c == 'volume' else 'double' if c in PRICE_FIELDS else 'string'}"
+    for c in ARCHIVE_COLUMNS)
+_REJECTS_SCHEMA = "run_date date, symbol string, response_id bigint, pos int, dateTime timestamp_ntz, reason string"
 
-def read_archive(spark: SparkSession, path: str, run_date, fmt: str = AVRO) -> DataFrame:
-    """One run date of an archive written by ``write_archive``."""
-    df = spark.read.format(fmt).option("basePath", path).load(f"{path}/run_date={run_date}")
-    return df.withColumn("run_date", F.col("run_date").cast("date"))
+
+def read_archive(spark: SparkSession, path: str, run_date) -> DataFrame:
+    """One run date of the daily archive."""
+    return read_snapshots(spark, path, _ARCHIVE_SCHEMA, [run_date])
+
+
+def read_archive_rejects(spark: SparkSession, path: str) -> DataFrame:
+    """Rejected bars of the latest run of every run date."""
+    return read_snapshots(spark, path, _REJECTS_SCHEMA, fmt="parquet")
 
 
 def run_daily_archive(spark: SparkSession, root: str, archive_path: str, rejects_path: str,
                       run_dates=None, symbols=None) -> None:
+    """Archive the stored responses of ``run_dates``, or of all; what they held before is replaced."""
     records, rejects = daily_archive_records(spark, root, run_dates, symbols)
-    write_archive(records, archive_path)
-    rejects.write.mode("append").parquet(rejects_path)
+    if run_dates is None:
+        days = records.select("run_date").union(rejects.select("run_date")).where("run_date is not null").distinct()
+        run_dates = [r.run_date for r in days.collect()]
+    names = [str(d) for d in run_dates]
+    write_snapshots(records, archive_path, names, AVRO)
+    write_snapshots(rejects, rejects_path, names, "parquet")
 
 
 # ---------------------------------------------------------------- landed files
@@ -204,12 +243,13 @@ def check_staging(spark: SparkSession, root: str, run_date=None, symbols=None) -
 
 
 def bar_history_merge(spark: SparkSession, root: str) -> DataFrame:
-    """One history row per (symbol, bar_date), later run dates overwriting
+    """The history table after all archived snapshots, later run dates overwriting
     earlier ones.  Merging is a max over (run_date, file_name, values), which
     is associative and idempotent, so merging runs in any order or twice
     gives the same table."""
-    bars = latest_copy_per_bar(snapshots(read_table(spark, root, "archive_records")))
-    return bars.select("symbol", "bar_date", "run_date", "open", "high", "low", "close", "volume")
+    snaps = snapshots(read_table(spark, root, "archive_records")).where(F.col("bar_date").isNotNull())
+    history = update_history(spark, new_run_dir(spark, "bar_history"), snaps)
+    return history.select("symbol", "bar_date", "run_date", "open", "high", "low", "close", "volume")
 
 
 def merge_into_history(history: DataFrame | None, snapshot: DataFrame) -> DataFrame:
@@ -222,6 +262,33 @@ def merge_into_history(history: DataFrame | None, snapshot: DataFrame) -> DataFr
     ).select("symbol", "bar_date", "_b.run_date", "_b.file_name", *[F.col(f"_b.{v}").alias(v) for v in values])
 
 
+HISTORY_SCHEMA = "symbol string, bar_date date, run_date date, file_name string, open double, high double, low double, close double, volume bigint"
+
+
+def read_table_version(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The current version of a table that ``replace_table`` keeps; empty before the first."""
+    version = read_manifest(spark, f"{path}/_manifest")[1].get("version")
+    return spark.read.schema(schema).parquet(f"{path}/version={version}") if version else spark.createDataFrame([], schema)
+
+
+def replace_table(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` as the new version of a table; readers change over in one step."""
+    spark = rows.sparkSession
+    number, _ = read_manifest(spark, f"{path}/_manifest")
+    version = uuid.uuid4().hex
+    rows.write.parquet(f"{path}/version={version}")
+    publish_manifest(spark, f"{path}/_manifest", number + 1, {"version": version})
+
+
+def update_history(spark: SparkSession, path: str, snapshot: DataFrame) -> DataFrame:
+    """Upsert ``snapshot`` into the history table at ``path`` and return the table.
+
+    Applying a run date again changes nothing."""
+    columns = [c.split()[0] for c in HISTORY_SCHEMA.split(", ")]
+    replace_table(merge_into_history(read_table_version(spark, path, HISTORY_SCHEMA), snapshot.select(*columns)).select(*columns), path)
+    return read_table_version(spark, path, HISTORY_SCHEMA)
+
+
 # ----------------------------------------------------------------- currencies
 
 def fx_archive_records(spark: SparkSession, root: str):
@@ -265,7 +332,8 @@ def run_fx_archive(spark: SparkSession, root: str, archive_path: str, parquet_pa
     for path, fmt in ((archive_path, AVRO), (parquet_path, "parquet")):
         (records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .option("compression", "snappy").partitionBy("run_date", "pair").format(fmt).save(path))
-    rejects.write.mode("append").parquet(rejects_path)
+    # The quotes hold every run, so their rejects replace the ones of earlier runs.
+    rejects.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(rejects_path)
 
 
 # ------------------------------------------------------------ Avro JSON text
@@ -293,25 +361,34 @@ _WRAPPED = (
 )
 
 
+def _json_type(path: str) -> F.Column:
+    """JSON type of a field of the parsed document: STRING, BIGINT, DECIMAL(..), OBJECT<..>; VOID for null, null if absent."""
+    return F.schema_of_variant(F.try_variant_get("_v", path.replace("$", "$[0]"), "variant"))
+
+
 def from_avro_json(docs: DataFrame):
     """(records, rejects) from ``file_name, json`` documents.
 
-    A document fits when every field is present and non-null, except
-    ``interval``, which is JSON null or ``{"string": text}``."""
-    parsed = docs.withColumn("_d", F.from_json("json", _WRAPPED, {"mode": "PERMISSIVE"}))
-    raw_interval = F.get_json_object("json", "$.metadata.interval")
-    fields = [F.col(f"_d.metadata.{f}") for f in METADATA_FIELDS if f != "interval"] + [
-        F.col(f"_d.{c}") for c in ("timestamp", "open", "high", "low", "close", "volume")
-    ]
-    names = [f"metadata.{f}" for f in METADATA_FIELDS if f != "interval"] + [
-        "timestamp", "open", "high", "low", "close", "volume"
-    ]
-    missing = F.array_compact(F.array(*[F.when(c.isNull(), F.lit(n)) for c, n in zip(fields, names)]))
-    bad_interval = raw_interval.isNotNull() & F.col("_d.metadata.interval.string").isNull()
+    A document fits when it is one JSON object in which every field is present
+    with its own JSON type: texts as strings, prices as numbers (or the strings
+    NaN, Infinity and -Infinity), volume as a whole number, and ``interval`` as
+    null or ``{"string": text}``."""
+    # As the one element of a list, a document with anything behind its end doesn't parse, or the list gets longer.
+    parsed = docs.withColumn("_v", F.try_parse_json(F.concat(F.lit("["), "json", F.lit("]")))).withColumn("_d", F.from_json("json", _WRAPPED, {"mode": "PERMISSIVE"}))
+    texts = [(f"metadata.{f}", f"$.metadata.{f}") for f in METADATA_FIELDS if f != "interval"] + [("timestamp", "$.timestamp")]
+    number = r"^(BIGINT|DOUBLE|DECIMAL.*)$"
+    fits = {name: _json_type(path) == "STRING" for name, path in texts}
+    for name in PRICE_FIELDS:
+        special = F.get_json_object("json", f"$.{name}").isin("NaN", "Infinity", "-Infinity")
+        fits[name] = _json_type(f"$.{name}").rlike(number) | ((_json_type(f"$.{name}") == "STRING") & special)
+    fits["volume"] = (_json_type("$.volume") == "BIGINT") & F.col("_d.volume").isNotNull()
+    wrong = F.array_compact(F.array(*[F.when(~F.coalesce(ok, F.lit(False)), F.lit(name)) for name, ok in fits.items()]))
+    interval = _json_type("$.metadata.interval")
+    good_interval = (interval == "VOID") | (interval == "OBJECT<string: STRING>")
     reason = (
-        F.when(F.col("_d").isNull(), F.lit("not a JSON object"))
-        .when(F.size(missing) > 0, F.concat(F.lit("missing or mistyped: "), F.array_join(missing, ", ")))
-        .when(bad_interval, F.lit("interval is not null or {\"string\": text}"))
+        F.when(F.col("_v").isNull() | F.try_variant_get("_v", "$[1]", "variant").isNotNull() | ~F.coalesce(F.startswith(_json_type("$"), F.lit("OBJECT")), F.lit(False)), F.lit("not a JSON object"))
+        .when(F.size(wrong) > 0, F.concat(F.lit("missing or mistyped: "), F.array_join(wrong, ", ")))
+        .when(~F.coalesce(good_interval, F.lit(False)), F.lit("interval is not null or {\"string\": text}"))
     )
     valid, rejects = split_valid(parsed, reason)
     records = valid.select(

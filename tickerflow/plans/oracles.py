@@ -215,6 +215,21 @@ BAR_HISTORY_MERGE_SQL = DAILY_BARS + """
 SELECT symbol, bar_date, run_date, open, high, low, close, volume FROM bars
 """
 
+BAR_VERSION_HISTORY_SQL = """
+WITH states AS (
+  SELECT metadata.symbol AS symbol, try_cast(substr("timestamp", 1, 10) AS DATE) AS bar_date,
+         try_cast(split_part(file_name, '/', 3) AS DATE) AS run_date, open, high, low, close, volume
+  FROM archive_records WHERE file_name LIKE '%.avro' AND bar_date IS NOT NULL AND run_date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY symbol, bar_date, run_date
+    ORDER BY file_name DESC, open DESC, high DESC, low DESC, close DESC, volume DESC) = 1),
+changes AS (
+  SELECT *, lag((open, high, low, close, volume)) OVER (PARTITION BY symbol, bar_date ORDER BY run_date) AS before
+  FROM states QUALIFY before IS NULL OR before IS DISTINCT FROM (open, high, low, close, volume))
+SELECT symbol, bar_date, CAST(row_number() OVER w AS INT) AS version, run_date AS valid_from,
+       lead(run_date) OVER w AS valid_to, open, high, low, close, volume
+FROM changes WINDOW w AS (PARTITION BY symbol, bar_date ORDER BY run_date)
+"""
+
 WEEKLY_BARS_SQL = DAILY_BARS + """
 , weekly AS (SELECT *, date_trunc('week', bar_date)::DATE AS week_start FROM bars)
 SELECT symbol, week_start, arg_min(open, bar_date) AS open, max(high) AS high, min(low) AS low,
@@ -579,6 +594,7 @@ ORACLE_SQL: dict[str, str] = {
     "latest_archive_snapshot": LATEST_ARCHIVE_SNAPSHOT_SQL,
     "archive_revisions": ARCHIVE_REVISIONS_SQL,
     "bar_history_merge": BAR_HISTORY_MERGE_SQL,
+    "bar_version_history_job": BAR_VERSION_HISTORY_SQL,
     "weekly_bars": WEEKLY_BARS_SQL,
     "fx_cross_rates": FX_CROSS_RATES_SQL,
     "fx_triangulation_check": FX_TRIANGULATION_CHECK_SQL,

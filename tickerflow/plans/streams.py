@@ -34,8 +34,9 @@ def intraday_stream_load_job(spark: SparkSession, root: str, stocks: str | None
     """Rows appended to the per-symbol tables by the topic load.
 
     With no ``stocks`` list every symbol listed in the ticker table is
-    routed."""
+    routed.  Each symbol's table can then be queried by its name."""
     out = _loaded(spark, root, spec, stocks)
+    load.register_symbol_tables(spark, out, spec)
     return load.routed_view(spark, out)
 
 
