@@ -131,3 +131,18 @@ def test_empty_tables(spark, no_documents, made_up):
                    repeated_passages(no_documents)):
         assert result.count() == 0
     assert not any(r.contaminated for r in contamination_report(made_up, nothing).collect())
+
+
+@pytest.mark.parametrize("side, middle", [(8, 38), (5, 44)])
+def test_passages_around_a_fixed_middle(spark, side, middle):
+    """Variants on both sides of common words: partners differ for what precedes and what follows."""
+    pick = random.Random(side)
+    variants = lambda name: [" ".join(f"{name}{v}x{i}" for i in range(side)) for v in range(10)]
+    heads, tails, common = variants("head"), variants("tail"), " ".join(f"w{i}" for i in range(middle))
+    rows = [(k, " ".join([sentence(1000 + k, 30), pick.choice(heads), common, pick.choice(tails), sentence(2000 + k, 30)]))
+            for k in range(300)]
+    found = defaultdict(set)
+    for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        found[r.doc_id] |= set(range(r.begin, r.end))
+        assert r.other_id != r.doc_id
+    assert found == reference.shared_words(rows, 50)

@@ -2,9 +2,9 @@
 
 A text's suffixes are retained only where the text itself says so: at the smallest hash of each
 window of ``SPARSE`` word positions.  Two copies of a passage therefore retain the same places in
-it.  Suffixes that begin with the same CORE words are sorted, once by what follows and once by
-what precedes; neighbours from different documents are extended to both sides, and count if the
-match is long enough.
+it.  Suffixes that begin with the same core words are sorted, once by what follows and once by
+what precedes.  Comparing neighbours tells how far a match can extend to the right and to the
+left, and whole passages within these limits are then matched exactly.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tickerflow.llm.storage import stored
 from tickerflow.llm.wordhash import PUNCTUATION, byte_table, hash_words, runs
@@ -65,75 +66,65 @@ def _suffixes(batches: Iterator[pa.RecordBatch], core: int, reach: int) -> Itera
             names=["core", "doc_id", "place", "after", "before"])
 
 
-def _shared(a: bytes, b: bytes) -> int:
-    """How many leading words two contexts share."""
-    if a == b:
-        return len(a) // _WORD
-    n = 0
-    while a[n:n + _WORD] == b[n:n + _WORD] and n < min(len(a), len(b)):
-        n += _WORD
-    return n // _WORD
+def _overlaps(batches: Iterator[pa.RecordBatch], side: str, reach: int) -> Iterator[pa.RecordBatch]:
+    """Add how many words of ``side`` each context shares with its neighbours of the same core, in sorted order.
 
+    No other context shares more.  The neighbours of a batch's first and last rows aren't all at
+    hand, so these rows get the largest number possible.
+    """
+    for batch in batches:
+        cores, texts = batch.column("core").to_numpy(), batch.column(side).to_pylist()
+        words = np.frombuffer(b"".join(x.ljust(_WORD * reach, b"\0") for x in texts), np.uint32).reshape(-1, reach)
+        same = (words[1:] == words[:-1]) & (cores[1:] == cores[:-1])[:, None]
+        shared, most = np.cumprod(same, axis=1).sum(1), np.full(len(words), reach)
+        most[1:-1] = np.maximum(shared[1:], shared[:-1])
+        yield pa.record_batch([*batch.columns, pa.array(most, pa.int32())], names=[*batch.schema.names, f"{side}_shared"])
 
-def _extended(a: tuple, b: tuple, core: int, least: int) -> list[tuple]:
-    """The passages that two suffixes (core, doc_id, place, after, before) share, in both documents."""
-    after, before = _shared(a[3], b[3]), _shared(a[4], b[4])
-    if core + after + before < least:
-        return []
-    return [(x[1], x[2] - before, x[2] + core + after, y[1]) for x, y in ((a, b), (b, a))]
 
+def _compared(contexts: DataFrame, side: str, other: str, reach: int) -> DataFrame:
+    keys = ("core", side, other)
+    schema = StructType([*contexts.schema.fields, StructField(f"{side}_shared", IntegerType())])
+    return stored(contexts.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(
+        lambda batches: _overlaps(batches, side, reach), schema), "contexts")
 
-def _neighbours(batches: Iterator[pa.RecordBatch], core: int, least: int) -> Iterator[pa.RecordBatch]:
-    """Compare sorted suffixes with the nearest ones of other documents; also give back the first and the last run."""
-    names = ("core", "doc_id", "place", "after", "before")
-    before, run, opening = None, [], True
-    schema = pa.schema([("doc_id", pa.int64()), ("begin", pa.int64()), ("end", pa.int64()), ("other_id", pa.int64()),
-                        ("edge", pa.int32()), ("core", pa.int64()), ("after", pa.binary()), ("before", pa.binary())])
 
-    def edge(rows: list[tuple], side: int) -> list[tuple]:
-        return [(r[1], r[2], r[2], r[1], side, r[0], r[3], r[4]) for r in rows]
+def _extents(suffixes: DataFrame, core: int, reach: int) -> DataFrame:
+    """How far passages reach before and after each core in its context, and the lowest and highest id that share them.
 
-    for batch in batches:
-        out = []
-        for row in zip(*(batch.column(c).to_pylist() for c in names)):
-            if run and run[-1][:2] == row[:2]:
-                if before and before[0] == row[0]:
-                    out += _extended(before, row, core, least)
-                run.append(row)
-                continue
-            if run and run[-1][0] == row[0]:
-                for other in run:
-                    out += _extended(other, row, core, least)
-            if opening and run:
-                out += edge(run[:1], 0)
-                opening = False
-            before, run = run[-1] if run else None, [row]
-        yield pa.record_batch([pa.array(x, t.type) for x, t in zip(zip(*((*r, None, None, None, None) if len(r) == 4 else r for r in out))
-                                                                   if out else [[]] * 8, schema)], schema=schema)
-    if run:
-        out = edge(run[:1], 0) * opening + edge(run[-1:], 1)
-        yield pa.record_batch([pa.array(x, t.type) for x, t in zip(zip(*out), schema)], schema=schema)
-
-
-def _matches(suffixes: DataFrame, order: tuple[str, str], core: int, least: int) -> DataFrame:
-    """Passages found between neighbours in one sort order, across partitions too."""
-    keys = ("core", *order, "doc_id", "place")
-    found = stored(suffixes.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(
-        lambda batches: _neighbours(batches, core, least),
-        "doc_id long, begin long, end long, other_id long, edge int, core long, after binary, before binary"), "passages")
-    # The suffixes at the borders of partitions, a few for each, go through the same comparison once more.
-    borders = found.where("edge is not null").select("core", "doc_id", F.col("begin").alias("place"), "after", "before").distinct()
-    across = borders.repartition("core").sortWithinPartitions(*keys).mapInArrow(
-        lambda batches: _neighbours(batches, core, least), found.schema)
-    return found.unionByName(across).where("edge is null").select("doc_id", "begin", "end", "other_id")
+    A context that several documents have is shared as a whole.  Others may share ``ahead`` words
+    before the core with one document and the rest of a passage after it, although different
+    contexts stand between the two in both sort orders.  The overlaps with the neighbours say which
+    values of ``ahead`` are possible; for these, whole passages are grouped by their hashes.
+    """
+    contexts = stored(suffixes.groupBy("core", "after", "before").agg(
+        F.min("doc_id").alias("lowest"), F.max("doc_id").alias("highest")), "contexts")
+    contexts = _compared(_compared(contexts, "after", "before", reach), "before", "after", reach)
+    follow, precede = (F.expr(f"octet_length({side}) div {_WORD}").cast("int") for side in ("after", "before"))
+    contexts = contexts.withColumn("context", F.xxhash64("after", "before"))
+    alone = F.col("lowest") == F.col("highest")
+
+    least, most = F.lit(reach) - F.least("after_shared", follow), F.least("before_shared", precede)
+    passages = contexts.where(least <= most).withColumn("ahead", F.explode(F.sequence(least, most))).select(
+        "core", "context", "lowest", "highest", "ahead", F.xxhash64(
+            "core", "ahead", F.substring("before", F.lit(1), F.col("ahead") * _WORD),
+            F.substring("after", F.lit(1), (reach - F.col("ahead")) * _WORD)).alias("passage"))
+    shared = stored(passages.groupBy("passage").agg(
+        F.min("lowest").alias("first"), F.max("highest").alias("last"), F.max(alone).alias("open"))
+        .where("first <> last and open").drop("open"), "passages")
+    partly = passages.where(alone).join(shared, "passage").groupBy("core", "context").agg(
+        F.max("ahead").alias("ahead"), (reach - F.min("ahead")).alias("behind"),
+        F.min("first").alias("lowest"), F.max("last").alias("highest"))
+    whole = contexts.where(~alone & (follow + precede >= reach)).select(
+        "core", "context", precede.alias("ahead"), follow.alias("behind"), "lowest", "highest")
+    return stored(whole.unionByName(partly), "extents")
 
 
 def repeated_passages(docs: DataFrame, least: int = 50, sparse: int = 24) -> DataFrame:
     """doc_id, begin, end, n_words and other_id for every passage that another document has too.
 
     Passages have at least ``least`` words and are given by word positions, end exclusive;
-    overlapping ones are merged.  ``other_id`` is the smallest id found with a part of it.  Words
-    are runs of letters, digits and characters beyond ASCII, with A-Z lower-cased.
+    overlapping ones are merged.  ``other_id`` is a document that shares a part of it.  Words are
+    runs of letters, digits and characters beyond ASCII, with A-Z lower-cased.
 
     Null and short texts have no passages, and rows with a null doc_id are left out.  Rows with
     one doc_id count as one document, so repeats inside a document alone aren't reported.
@@ -142,11 +133,15 @@ def repeated_passages(docs: DataFrame, least: int = 50, sparse: int = 24) -> Dat
     texts = docs.where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     cores = stored(texts.mapInArrow(lambda batches: _cores(batches, sparse, core), "core long, doc_id long, place long"), "suffixes")
-    repeated = cores.groupBy("core").agg(F.min("doc_id").alias("x"), F.max("doc_id").alias("y")).where("x <> y").select("core")
+    # Stored before it is joined, so that a core that very many documents have can be split among tasks.
+    repeated = stored(cores.groupBy("core").agg(F.min("doc_id").alias("x"), F.max("doc_id").alias("y"))
+                      .where("x <> y").select("core"), "repeated-cores")
     places = cores.join(repeated, "core").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
     suffixes = stored(texts.join(places, "doc_id").mapInArrow(lambda batches: _suffixes(batches, core, sparse - 1), _SUFFIX), "suffixes")
-    found = _matches(suffixes, ("after", "before"), core, least).unionByName(
-        _matches(suffixes, ("before", "after"), core, least))
+    found = suffixes.select("core", F.xxhash64("after", "before").alias("context"), "doc_id", "place").join(
+        _extents(suffixes, core, sparse - 1), ["core", "context"]).select(
+        "doc_id", (F.col("place") - F.col("ahead")).alias("begin"), (F.col("place") + core + F.col("behind")).alias("end"),
+        F.when(F.col("lowest") == F.col("doc_id"), F.col("highest")).otherwise(F.col("lowest")).alias("other_id"))
     spans = found.groupBy("doc_id", "begin", "end").agg(F.min("other_id").alias("other_id")).groupBy("doc_id").agg(
         F.array_sort(F.collect_list(F.struct("begin", "end", "other_id"))).alias("spans"))
     last = lambda done: F.element_at(done, -1)
