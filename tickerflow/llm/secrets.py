@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I)
@@ -47,6 +47,8 @@ WORDS = 64
 OUTSIDE, BEGIN, INSIDE = range(3)
 #: Token sequences to learn from, with and without a secret each.
 SAMPLE = 3000
+#: The sample is drawn in this many random shares.
+SHARES = 10
 
 
 def base_spans(text: str) -> list[tuple[int, int, int]]:
@@ -221,8 +223,10 @@ def _with_letters(shapes: np.ndarray, words: np.ndarray, files: np.ndarray, tags
 def learn_field(texts: DataFrame, sample: int = SAMPLE) -> Field:
     """A field learned from up to ``sample`` sequences with a secret and as many without."""
     found = texts.select("text").mapInArrow(_examples, "secret boolean, file int, shapes binary, words binary, tags binary") \
-        .withColumn("chance", F.rand(7))
-    rows = [r for secret in (True, False) for r in found.where(F.col("secret") == secret).orderBy("chance").limit(sample).collect()]
+        .select("*", F.rand(7).alias("chance"), F.floor(F.rand(8) * SHARES).alias("share"))
+    # One scan for both kinds; ranks this low are cut in each task before the shuffle.
+    rank = F.row_number().over(Window.partitionBy("secret", "share").orderBy("chance"))
+    rows = found.withColumn("rank", rank).where(F.col("rank") <= -(-sample // SHARES)).collect()
     field = Field()
     field.own[:, OUTSIDE] = 1.0
     if any(r.secret for r in rows):
