@@ -31,9 +31,9 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, and one row of each doc_id."""
+    """Keep one document of each group of near copies, and one of several rows with the same doc_id and text."""
     kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).unionByName(docs.where("doc_id is null"))
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,9 +42,13 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add how often training should draw each document, and drop those it never should."""
+    """Add how often training should draw each document, and drop those it never should.
+
+    Columns of ``docs`` named rate or copies are replaced.
+    """
     mixed = mix_domains(docs, spark.read.parquet(os.path.join(sf_dir, "labels.parquet")))
-    return mixed.where("copies > 0").select("row.*", "rate", "copies")
+    return mixed.where("copies > 0").select(
+        *(f"row.`{c}`" for c in docs.columns if c.lower() not in ("rate", "copies")), "rate", "copies")
 
 
 STAGES = [
