@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck
-from tickerflow.plans import archive, daily, fx, history, intraday, publish, responses, streams
+from tickerflow.plans import archive, backtest, daily, fx, history, intraday, publish, responses, retention, streams
 from tickerflow.plans.oracles import ORACLE_SQL
 
 QUERIES = {
@@ -27,6 +27,8 @@ QUERIES = {
     "bar_history_merge": archive.bar_history_merge,
     "bar_version_history_job": history.bar_version_history_job,
     "weekly_bars": daily.weekly_bars,
+    "crossover_backtest": backtest.crossover_backtest,
+    "deletable_archive_files": retention.deletable_archive_files,
     "fx_cross_rates": fx.fx_cross_rates,
     "fx_triangulation_check": fx.fx_triangulation_check,
     "latest_fx_rate": fx.latest_fx_rate,

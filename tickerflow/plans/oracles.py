@@ -578,6 +578,49 @@ SELECT poll_id, symbol, polled_at, CAST(count(*) AS INTEGER) AS n_missed, list(t
 FROM missed GROUP BY ALL
 """
 
+CROSSOVER_BACKTEST_SQL = DAILY_BARS + """
+, averaged AS (
+  SELECT symbol, bar_date, close, row_number() OVER s AS k, lead(close) OVER s AS next_close,
+         avg(close) OVER (s ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS fast,
+         avg(close) OVER (s ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS slow
+  FROM bars WINDOW s AS (PARTITION BY symbol ORDER BY bar_date)
+),
+steps AS (
+  SELECT *, next_close IS NOT NULL AND fast > slow * (1 + 1e-9) AS held FROM averaged WHERE k >= 50
+),
+marked AS (
+  SELECT *, held AND NOT lag(held, 1, false) OVER (PARTITION BY symbol ORDER BY bar_date) AS entry FROM steps
+)
+SELECT symbol, min(bar_date) AS start_date, max(bar_date) AS end_date, count(*) FILTER (held)::INT AS n_held,
+       count(*) FILTER (entry)::INT AS n_entries, coalesce(product(next_close / close) FILTER (held), 1) AS strategy_value,
+       arg_max(close, bar_date) / arg_min(close, bar_date) AS hold_value
+FROM marked
+WHERE NOT EXISTS (SELECT 1 FROM bars b WHERE b.symbol IS NOT DISTINCT FROM marked.symbol AND (b.close IS NULL OR b.close <= 0))
+GROUP BY symbol HAVING count(*) > 1
+"""
+
+DELETABLE_ARCHIVE_FILES_SQL = """
+WITH told AS (
+  SELECT bucket || '/' || name AS file_name, event_type, size FROM landed_files
+  QUALIFY row_number() OVER (PARTITION BY bucket, name ORDER BY event_time DESC, event_id DESC) = 1
+),
+held AS (
+  SELECT DISTINCT file_name, try_cast(split_part(file_name, '/', 3) AS DATE) AS run_date,
+         {'s': metadata.symbol, 't': "timestamp", 'o': open, 'h': high, 'l': low, 'c': close, 'v': volume}::VARCHAR AS bar
+  FROM archive_records
+  WHERE file_name LIKE '%.avro' AND try_cast(split_part(file_name, '/', 3) AS DATE) IS NOT NULL
+    AND file_name NOT IN (SELECT file_name FROM told WHERE event_type = 'OBJECT_DELETE')
+),
+needed AS (
+  SELECT a.file_name FROM held a WHERE NOT EXISTS (
+    SELECT 1 FROM held b WHERE b.bar = a.bar
+      AND (b.run_date > a.run_date OR (b.run_date = a.run_date AND b.file_name > a.file_name)))
+)
+SELECT h.file_name, h.run_date, count(*) AS n_bars, any_value(told.size) AS size
+FROM held h LEFT JOIN told USING (file_name)
+WHERE h.file_name NOT IN (SELECT file_name FROM needed) GROUP BY h.file_name, h.run_date
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "publish_gap_alerts": PUBLISH_GAP_ALERTS_SQL,
     "daily_returns": DAILY_RETURNS_SQL,
@@ -596,6 +639,8 @@ ORACLE_SQL: dict[str, str] = {
     "bar_history_merge": BAR_HISTORY_MERGE_SQL,
     "bar_version_history_job": BAR_VERSION_HISTORY_SQL,
     "weekly_bars": WEEKLY_BARS_SQL,
+    "crossover_backtest": CROSSOVER_BACKTEST_SQL,
+    "deletable_archive_files": DELETABLE_ARCHIVE_FILES_SQL,
     "fx_cross_rates": FX_CROSS_RATES_SQL,
     "fx_triangulation_check": FX_TRIANGULATION_CHECK_SQL,
     "latest_fx_rate": LATEST_FX_RATE_SQL,
