@@ -17,7 +17,7 @@ from tickerflow.schemas import RECORD_COLUMNS
 from tickerflow.session import new_run_dir
 from tickerflow.sources.tables import read_table, table_path
 from tickerflow.sources.topic import decoded_survivors, valid_records
-from tickerflow.streaming import landed, load, rollup, sessions
+from tickerflow.streaming import alerts, landed, load, rollup, sessions
 
 DEFAULT_SPEC = "stock"
 
@@ -80,6 +80,13 @@ def streaming_session_vwap(spark: SparkSession, root: str) -> DataFrame:
     return sessions.session_vwap_view(spark, out)
 
 
+def streaming_price_alerts(spark: SparkSession, root: str, threshold: float = 0.0075, span_minutes: int = 30) -> DataFrame:
+    """Sharp price moves of every symbol on the topic."""
+    out = new_run_dir(spark, "price_alerts")
+    load.run_stream_load(spark, table_path(root, "topic_messages"), out)
+    return alerts.price_alerts_view(spark, out, threshold, span_minutes)
+
+
 def landed_file_load_job(spark: SparkSession, root: str) -> DataFrame:
     """Staged Parquet rows produced by converting every landed archive file."""
     out = new_run_dir(spark, "landed")
