@@ -88,7 +88,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], most_children
     urls = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     urls = urls.select("*", _first_match(rules, 1).alias("rule"), _first_match(rules, 0).alias("ruled"))
     segments = F.filter(F.split(F.regexp_replace("path", "[0-9]+", "0"), "/"), lambda x: x != "")
-    shape = F.concat_ws("/", F.slice(segments, 1, DEPTH))
+    # The last level holds all deeper segments too, kept apart by line feeds.
+    deepest = F.concat_ws("\n", F.slice(segments, F.lit(DEPTH), F.greatest(F.size(segments), F.lit(1))))
+    shape = F.concat_ws("/", F.slice(segments, 1, DEPTH - 1), F.when(F.size(segments) >= DEPTH, deepest))
     urls = stored(urls.withColumn("shape", shape), "urls")
     rejected = _rejected_shapes(urls, most_children, weight, purity).withColumn("rejected", F.lit(True))
     return urls.join(rejected, ["host", "shape"], "left").select(
