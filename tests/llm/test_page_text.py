@@ -45,6 +45,18 @@ def test_copies_and_long_copies_keep_their_text(spark):
     assert all(r.text.count("\n\n") == (8 if r.row.page_id < 9 else 0) for r in got) and len(got) == 12
 
 
+@pytest.mark.parametrize("container", ["article", "div class='col'"])
+def test_pages_with_more_parts_than_a_wrapper_holds(spark, container):
+    """Made-up pages that share a title and have 1,500 sections each, no two of one name."""
+    letters = str.maketrans("0123456789", "abcdefghij")
+    texts = {k: [f"Title {k}", *(f"text {k} of section {i}" for i in range(1500))] for k in range(4)}
+    rows = [(k, "http://a.example/", f"<nav>Menu</nav><{container}><h1>{title}</h1>" + "".join(
+        f"<section class='q{str(k * 1500 + i).translate(letters)}'><p>{text}</p></section>" for i, text in enumerate(rest)))
+        for k, (title, *rest) in texts.items()]
+    got = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.row.page_id: r.text.split("\n\n") for r in got} == texts
+
+
 def test_odd_pages(spark):
     rows = [(1, None, "<p>no address"), (1, None, "<p>no address"), (2, "http://a.example", None), (3, "http://a.example", ""), (4, "x", "bare <text & more"),
             (None, "http://a.example", "<div>" * 3000 + "deep" + "</div>" * 3000), (5, "http://a.example", "<script>never closed <p>x"),

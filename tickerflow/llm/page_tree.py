@@ -40,7 +40,7 @@ class Node:
         self.children = children if children is not None else []
         self.text = ""          # of a page's block
         self.value = value      # hash of the text; None where pages differ
-        self.chars = chars      # of text, over all pages
+        self.chars = chars      # of text, over all pages; of an element, in parts of it that the wrapper has no room for
         self.linked = linked    # of these, inside links
         self.seen = seen        # pages, repeats in one page included
         self.back = back        # this node and so many - 1 before it form a group that may repeat
