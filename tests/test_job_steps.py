@@ -3,11 +3,15 @@ staging checks, interval warnings and raw response storage."""
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tickerflow.plans import archive, publish, responses
 from tickerflow.sources import provider
@@ -82,9 +86,25 @@ def test_raw_responses_are_stored_before_parsing(spark, sf0001, scratch):
     assert stored.groupBy("request_id").agg(F.max("attempt").alias("a")).where("a != 2").count() == 0
 
 
-def test_manifest_edge_names(spark, scratch):
-    import datetime as dt
+def test_responses_are_handed_on_before_all_are_fetched():
+    """Made-up requests in one batch; a task keeps only the responses of the last few of them."""
+    calls = []
+
+    def fetch(request, attempt):
+        calls.append(request["request_id"])
+        bar = {"dateTime": dt.datetime(2025, 11, 4), "open": 1.0, "high": 1.0, "low": 1.0, "close": 1.0, "volume": 1}
+        return {"http_status": 200, "metadata": {"2. Symbol": "A"}, "bars": [bar] * 1000}
+
+    requests = pa.RecordBatch.from_pydict({"request_id": list(range(50)), "symbol": ["A"] * 50})
+    schema = to_arrow_schema(StructType.fromDDL(provider.RAW_RESPONSE_SCHEMA))
+    responses = provider._responses([requests], fetch, 4, 0.0, 0.0, schema)
+    first = next(responses)
+    assert len(calls) == first.num_rows <= 10
+    ids = first.column("request_id").to_pylist() + [k for batch in responses for k in batch.column("request_id").to_pylist()]
+    assert ids == calls == list(range(50))
 
+
+def test_manifest_edge_names(spark, scratch):
     from tickerflow.schemas import TABLES
 
     t = dt.datetime(2020, 4, 8, 13, 0, tzinfo=dt.timezone.utc)
@@ -115,8 +135,6 @@ def test_manifest_edge_names(spark, scratch):
 
 
 def test_polled_session_publishes_520_and_loads_390(spark, scratch):
-    import datetime as dt
-
     from tickerflow.schemas import TABLES
     from tickerflow.streaming import load
 

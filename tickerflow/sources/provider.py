@@ -19,16 +19,21 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tickerflow.schemas import SUPPORTED_INTERVALS
 
 log = logging.getLogger(__name__)
 
+#: Bars that a task collects before it hands its responses on.
+HELD_BARS = 10_000
+
 RAW_RESPONSE_SCHEMA = (
     "request_id bigint, attempt int, received_at timestamp, http_status int, error string, "
     "metadata map<string,string>, "
@@ -45,38 +50,47 @@ def served_interval(requested: str | None) -> str:
     return "1min"
 
 
-def _attempts(rows: pd.DataFrame, fetch: Callable[[dict, int], dict], max_attempts: int,
-              backoff_seconds: float, min_call_gap: float):
-    out = []
+def _responses(batches: Iterable[pa.RecordBatch], fetch: Callable[[dict, int], dict], max_attempts: int,
+               backoff_seconds: float, min_call_gap: float, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Every attempt of every request.  One request at a time is unpacked, and
+    responses are handed on as soon as they hold ``HELD_BARS`` bars."""
+    out, bars = [], 0
     last_call = 0.0
-    for request in rows.to_dict("records"):
-        if request.get("function") == "TIME_SERIES_INTRADAY":
-            request["bar_interval"] = served_interval(request.get("bar_interval"))
-        for attempt in range(max_attempts):
-            wait = last_call + min_call_gap - time.monotonic()
-            if wait > 0:
-                time.sleep(wait)
-            last_call = time.monotonic()
-            try:
-                reply = fetch(request, attempt)
-            except Exception as exc:  # the provider client failed; record and retry
-                reply = {"http_status": 599, "error": f"{type(exc).__name__}: {exc}"}
-            status = int(reply.get("http_status") or 599)
-            out.append({
-                "request_id": request["request_id"],
-                "attempt": attempt,
-                "received_at": reply.get("received_at") or dt.datetime.now(dt.timezone.utc),
-                "http_status": status,
-                "error": reply.get("error"),
-                "metadata": reply.get("metadata"),
-                "bars": reply.get("bars"),
-            })
-            if status == 200:
-                break
-            if attempt + 1 < max_attempts and backoff_seconds > 0:
-                time.sleep(backoff_seconds * (2 ** attempt))
-    return pd.DataFrame(out, columns=["request_id", "attempt", "received_at", "http_status", "error",
-                                      "metadata", "bars"])
+    for batch in batches:
+        for k in range(batch.num_rows):
+            request = batch.slice(k, 1).to_pylist(maps_as_pydicts="lossy")[0]
+            if request.get("function") == "TIME_SERIES_INTRADAY":
+                request["bar_interval"] = served_interval(request.get("bar_interval"))
+            for attempt in range(max_attempts):
+                wait = last_call + min_call_gap - time.monotonic()
+                if wait > 0:
+                    time.sleep(wait)
+                last_call = time.monotonic()
+                try:
+                    reply = fetch(request, attempt)
+                except Exception as exc:  # the provider client failed; record and retry
+                    reply = {"http_status": 599, "error": f"{type(exc).__name__}: {exc}"}
+                status = int(reply.get("http_status") or 599)
+                metadata = reply.get("metadata")
+                out.append({
+                    "request_id": request["request_id"],
+                    "attempt": attempt,
+                    "received_at": reply.get("received_at") or dt.datetime.now(dt.timezone.utc),
+                    "http_status": status,
+                    "error": reply.get("error"),
+                    "metadata": None if metadata is None else list(metadata.items()),
+                    "bars": reply.get("bars"),
+                })
+                bars += 1 + len(reply.get("bars") or ())
+                if bars >= HELD_BARS:
+                    yield pa.RecordBatch.from_pylist(out, schema)
+                    out, bars = [], 0
+                if status == 200:
+                    break
+                if attempt + 1 < max_attempts and backoff_seconds > 0:
+                    time.sleep(backoff_seconds * (2 ** attempt))
+    if out:
+        yield pa.RecordBatch.from_pylist(out, schema)
 
 
 def fetch_raw_responses(requests: DataFrame, fetch: Callable[[dict, int], dict], max_attempts: int = 4,
@@ -89,13 +103,14 @@ def fetch_raw_responses(requests: DataFrame, fetch: Callable[[dict, int], dict],
     """
     min_gap = parallelism / calls_per_second if calls_per_second else 0.0
 
+    schema = to_arrow_schema(T.StructType.fromDDL(RAW_RESPONSE_SCHEMA))
+
     def run(batches):
-        for rows in batches:
-            yield _attempts(rows, fetch, max_attempts, backoff_seconds, min_gap)
+        return _responses(batches, fetch, max_attempts, backoff_seconds, min_gap, schema)
 
     columns = ["request_id", "symbol", "function", "bar_interval", "output_size"]
     extra = [c for c in requests.columns if c not in columns]
-    return requests.select(*columns, *extra).repartition(parallelism, "request_id").mapInPandas(
+    return requests.select(*columns, *extra).repartition(parallelism, "request_id").mapInArrow(
         run, RAW_RESPONSE_SCHEMA
     )
 
