@@ -111,3 +111,10 @@ def test_symbols_can_be_queried_by_name(spark, scratch):
     assert [r.close for r in spark.sql("SELECT close FROM `quotes_DD.U`").collect()] == [40.0]
     plan = spark.sql("EXPLAIN FORMATTED SELECT close FROM quotes_AA").first()[0]
     assert "EqualTo(route,quotes_AA)" in plan
+
+
+def test_cell_log_has_one_row_for_each_record(spark, scratch):
+    publish(spark, f"{scratch}/topic", BATCHES[0])
+    load.run_stream_load(spark, f"{scratch}/topic", f"{scratch}/out", "s")
+    assert spark.read.parquet(f"{scratch}/out/cells").count() == 2
+    assert load.cells_view(spark, f"{scratch}/out").count() == 24

@@ -6,8 +6,9 @@ import datetime as dt
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from tickerflow.operators.cells import current_cell_values, records_to_cells
+from tickerflow.operators.cells import current_cell_values, current_row_cells, records_to_cells, records_to_rows
 from tickerflow.operators.routing import parse_symbols, route
 from tickerflow.schemas import RECORD_COLUMNS
 from tickerflow.sources.topic import earliest_per_key
@@ -48,6 +49,21 @@ def test_later_publish_wins_and_replays_change_nothing(spark):
     assert [r.value for r in once] == ["1.7"] and once == twice
 
 
+def test_rows_of_cells_give_the_current_value_of_each_cell(spark):
+    """Later writes under one row key win cell by cell: a null field leaves the older value."""
+    writes = [_records(spark, ["A", "B"]).withColumn("publish_time", F.lit(T0)),
+              _records(spark, ["A"], interval=None).withColumns({"publish_time": F.lit(T0 + dt.timedelta(1)), "close": F.lit(7.5)}),
+              _records(spark, ["A"]).withColumns({"publish_time": F.lit(T0 + dt.timedelta(1)), "close": F.lit(6.5)})]
+    records = writes[0].unionByName(writes[1]).unionByName(writes[2])
+    rows = records_to_rows(records, "publish_time")
+    assert rows.count() == 4
+    got = current_row_cells(rows)
+    want = current_cell_values(records_to_cells(records, "publish_time"))
+    assert got.columns == want.columns and got.count() == 24
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert [r.value for r in got.where("qualifier = 'close'").orderBy("row_key").collect()][0] == "7.5"
+
+
 messages = st.lists(
     st.tuples(st.sampled_from(["a@1", "b@2", "c@3"]), st.integers(0, 3), st.binary(min_size=0, max_size=3)),
     min_size=1, max_size=12,

@@ -5,7 +5,7 @@ Plan of one streaming query:
     topic (file stream) -> foreachBatch:
          earliest copy of each id in the batch, decoded once (persisted)
            survivors/  each of them, with decode outcome
-           cells/      cell log of decoded records (append-only)
+           cells/      cell log (append-only), a wide row of cells for each decoded record
            routed/     rows of listed symbols, clustered by route
            rejects/    undecodable copies with the payload
 
@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerflow.functions.expressions import key_time_text, parse_date
-from tickerflow.operators.cells import current_cell_values, records_to_cells
+from tickerflow.operators.cells import METADATA_FAMILY, RECORD_FAMILY, VALUE_FIELDS, current_row_cells, records_to_rows
 from tickerflow.operators.routing import parse_symbols, route
 from tickerflow.operators.warehouse import to_warehouse_json
 from tickerflow.schemas import METADATA_FIELDS, PRICE_FIELDS, RECORD_COLUMNS, STOCK_RECORD
@@ -51,7 +51,9 @@ SINK_SCHEMAS = {
     sink: T.StructType([T.StructField(name, kind) for name, kind in {**_COPY, **columns}.items()])
     for sink, columns in {
         "survivors": {"value": T.BinaryType()},
-        "cells": dict.fromkeys(("row_key", "family", "qualifier", "value"), T.StringType()),
+        "cells": {"row_key": T.StringType(), **{
+            family: T.StructType([T.StructField(f, T.StringType()) for f in fields])
+            for family, fields in ((RECORD_FAMILY, VALUE_FIELDS), (METADATA_FAMILY, METADATA_FIELDS))}},
         "routed": {"route": T.StringType(), "window_start": T.TimestampType(), "window_end": T.TimestampType(), **_RECORD},
         "rejects": {"value": T.BinaryType(), "reason": T.StringType()},
     }.items()
@@ -82,7 +84,7 @@ def make_batch_writer(out: str, spec: str, symbols: list[str] | None, window: st
         try:
             _write_batch(decoded.select(*copy, "value"), paths["survivors"], batch_id)
             valid = decoded.where(F.col("reason").isNull())
-            _write_batch(records_to_cells(valid, *copy), paths["cells"], batch_id)
+            _write_batch(records_to_rows(valid, *copy), paths["cells"], batch_id)
             routed = route(valid, spec, symbols, tickers).withColumn("_w", F.window("publish_time", window))
             routed = routed.select(*copy, "route", F.col("_w.start").alias("window_start"),
                                    F.col("_w.end").alias("window_end"), *RECORD_COLUMNS)
@@ -174,15 +176,18 @@ class _Logs:
 
     def resolved(self, sink: str) -> DataFrame:
         """Rows of the open days that come from the earliest copy of their id, each once."""
+        if not self.days and self.newest == self.settled_to + 1:
+            # A micro-batch writes one copy of each id, so a single one is settled as it is.
+            return self.newer(sink).where(F.col("key").isNotNull() | F.lit(sink == "survivors"))
         first = self.unsettled("survivors").groupBy("key").agg(
             F.min(F.struct("publish_time", "value", "payload_hash", "day")).alias("_s"))
         if sink == "survivors":
             return first.select("_s.day", "key", "_s.publish_time", "_s.payload_hash", "_s.value")
-        first = first.select("key", "_s.publish_time", "_s.payload_hash")
-        rows = self.unsettled(sink).join(first, ["key", "publish_time", "payload_hash"], "left_semi")
-        # A copy that was delivered twice wrote its rows twice.  Filters on these columns reach the scan.
-        once = {"cells": ["key", "row_key", "family", "qualifier"], "routed": ["route", "key"], "rejects": ["key"]}
-        return rows.dropDuplicates(once[sink]).select(*SINK_SCHEMAS[sink].names)
+        copy = ["key", "publish_time", "payload_hash"]
+        rows = self.unsettled(sink).join(first.select("key", "_s.publish_time", "_s.payload_hash"), copy, "left_semi")
+        # A copy that was delivered twice wrote its rows twice.  Filters on a route reach the scan.  The columns
+        # of the join are among these, so that its rows needn't be shuffled again.
+        return rows.dropDuplicates([*copy, "route"] if sink == "routed" else copy).select(*SINK_SCHEMAS[sink].names)
 
     def current(self, sink: str) -> DataFrame:
         return self.base(sink, False).unionByName(self.resolved(sink)) if self.days else self.resolved(sink)
@@ -246,7 +251,7 @@ def rejects_view(spark: SparkSession, out: str) -> DataFrame:
 
 def cells_view(spark: SparkSession, out: str) -> DataFrame:
     """Current value of every cell that the counting copies of all ids wrote."""
-    return current_cell_values(_Logs(spark, out).current("cells"))
+    return current_row_cells(_Logs(spark, out).current("cells"))
 
 
 def warehouse_rows_view(spark: SparkSession, out: str) -> DataFrame:
