@@ -77,6 +77,14 @@ def test_conversion_reads_the_named_avro_files_only(spark, scratch, monkeypatch)
     assert [r.symbol for r in reconciliation.unstaged_symbols(staged, "2025-11-05", listed).collect()] == ["G"]
 
 
+def test_repeated_conversion_leaves_nothing_of_the_one_before(spark, scratch):
+    """A made-up batch that stopped, and comes again after one of its two objects was deleted."""
+    rows = spark.createDataFrame([("2025-11-05", "A", 1), ("2025-11-05", "B", 2)], "run_date string, symbol string, volume long")
+    for batch in (rows, rows.where("symbol = 'A'")):
+        landed._replace_batch(batch, f"{scratch}/staged", 0, "run_date", "symbol")
+    assert [(r.batch_id, r.symbol, r.volume) for r in spark.read.parquet(f"{scratch}/staged").collect()] == [(0, "A", 1)]
+
+
 def test_short_object_names_have_no_run_date(spark):
     names = spark.createDataFrame([("A.avro",), ("b/A.avro",), ("b/s/2025-11-05/A.avro",)], "name string")
     assert [r[0] for r in names.select(archive.object_run_date(F.col("name"))).collect()] == [None] * 3

@@ -5,9 +5,9 @@ objects it names, by path, so its cost grows with the new files and not with
 the archive.  A ledger lists the converted objects:
 
     notifications -> finished .avro objects -> without those in the ledger
-        -> read by path -> staged/ (run_date, symbol, batch_id) -> ledger/
+        -> read by path -> staged/ (batch_id, run_date, symbol) -> ledger/
 
-Both tables are overwritten by ``batch_id``, the ledger last, and readers take
+Both tables have a folder for each ``batch_id``, replaced as a whole, the ledger's last, and readers take
 only rows that it lists.  A batch that stopped half-way is therefore invisible,
 and its repetition replaces what it left.
 """
@@ -90,10 +90,10 @@ def read_ledger(spark: SparkSession, out: str) -> DataFrame:
 
 
 def _replace_batch(rows: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
+    # Replacing one folder costs the same however many partitions are in it.
     (
-        rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "snappy")
-        .partitionBy(*partitions, "batch_id").parquet(path)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").option("compression", "snappy")
+        .partitionBy(*partitions).parquet(os.path.join(path, f"batch_id={batch_id}"))
     )
 
 
@@ -103,6 +103,8 @@ def make_batch_converter(archive: DataFrame | str, out: str):
 
     def convert(notifications: DataFrame, batch_id: int) -> None:
         spark = notifications.sparkSession
+        # Of this stream's own session: Spark looks the objects up in a few tasks, not in one for each of them.
+        spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", 4 * spark.sparkContext.defaultParallelism)
         done = read_ledger(spark, out).where(F.col("found") & (F.col("batch_id") != batch_id))
         named = finished_objects(notifications).join(done, "file_name", "left_anti")
         # One name for each new object of this batch, which also bounds what Spark has to list.
